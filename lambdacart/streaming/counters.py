@@ -1,0 +1,65 @@
+"""Running live counters as stateful streaming aggregations.
+
+These keep the per-name and per-user totals in Spark's state store (use the
+RocksDB provider for the per-user counters) and emit, each micro-batch, only the
+keys that changed (update mode). Every emitted batch is written to its own
+folder, so a reader takes the newest row of each key and a replayed batch
+rewrites its own folder. Replayed offsets are dropped by a streaming
+de-duplication on (topic_partition, msg_offset), whose state grows with the
+number of messages; ``speed_layer`` avoids that state by checking the archive.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from lambdacart.config import DEFAULT_TRIGGER_INTERVAL
+from lambdacart.functions.behavior import flag_counts
+from lambdacart.operators.joins import DEFAULT_BROADCAST_BYTES, broadcast_if_small
+from lambdacart.operators.live import (
+    APPLIED, MESSAGE_KEY, event_status, parse_events, resolve_category,
+)
+from lambdacart.schemas import COUNTERS
+
+SCOPE_KEYS = {"category": "category_desc", "user": "user_id"}
+
+
+def applied_stream(messages: DataFrame, cmap_side: DataFrame) -> DataFrame:
+    """Applied events of a message stream (or batch), replayed offsets dropped."""
+    unique = messages.dropDuplicates(list(MESSAGE_KEY))
+    status = event_status(resolve_category(parse_events(unique), cmap_side))
+    return status.where(F.col("outcome") == APPLIED)
+
+
+def running_counts(applied: DataFrame, scope: str) -> DataFrame:
+    """pv, fav, cart and buy per category name or per user; never expire."""
+    key = SCOPE_KEYS[scope]
+    return applied.groupBy(key).agg(*flag_counts())
+
+
+def run_running_counts(messages: DataFrame, cmap: DataFrame, scope: str, root: str, *,
+                       trigger: dict | None = None,
+                       max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES) -> StreamingQuery:
+    """Start the running counters of one scope; changed keys go to
+    ``root/updates/batch_id=N``."""
+    cmap_side = broadcast_if_small(cmap.persist(), max_broadcast_bytes, "category map")
+    counts = running_counts(applied_stream(messages, cmap_side), scope)
+    trigger = trigger or {"processingTime": DEFAULT_TRIGGER_INTERVAL}
+
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{root}/updates/batch_id={batch_id}")
+
+    return (counts.writeStream.outputMode("update")
+            .option("checkpointLocation", f"{root}/checkpoint")
+            .foreachBatch(each_batch).trigger(**trigger).start())
+
+
+def read_running_counts(spark: SparkSession, root: str, scope: str) -> DataFrame:
+    """The newest row of every key over all written update batches."""
+    key = SCOPE_KEYS[scope]
+    updates = spark.read.parquet(f"{root}/updates")
+    latest = updates.groupBy(key).agg(
+        F.max_by(F.struct(*COUNTERS), F.col("batch_id")).alias("c"))
+    return latest.select(key, *[F.col(f"c.{c}").cast("bigint").alias(c) for c in COUNTERS])
