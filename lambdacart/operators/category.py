@@ -29,23 +29,27 @@ def code_conflicts(category: DataFrame) -> DataFrame:
 
 
 def enrich_with_category(cleaned: DataFrame, cmap: DataFrame,
-                         max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
+                         max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
+                         broadcast: bool | None = None) -> DataFrame:
     """Inner join of the log's category_id to the map; unknown codes drop out.
 
     The map has one row per code, so no row is multiplied. It is broadcast when
-    its measured size allows: the log is never shuffled for this join, and the
-    category holding a tenth of all rows causes no skew.
+    its measured size allows (or as ``broadcast`` decided earlier): the log is
+    never shuffled for this join, and the category holding a tenth of all rows
+    causes no skew.
     """
-    side = broadcast_if_small(cmap, max_broadcast_bytes, "category map")
+    side = broadcast_if_small(cmap, max_broadcast_bytes, "category map", decision=broadcast)
     joined = cleaned.join(side, "category_id", "inner")
     return joined.select("user_id", "item_id", "category_id", "category_desc", "behavior_type",
                          "behavior_timestamp", "behavior_date")
 
 
 def unknown_category_codes(cleaned: DataFrame, cmap: DataFrame,
-                           max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
+                           max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
+                           broadcast: bool | None = None) -> DataFrame:
     """Codes of the cleaned log missing from the map, with their rows and users."""
-    side = broadcast_if_small(cmap.select("category_id"), max_broadcast_bytes, "category codes")
+    side = broadcast_if_small(cmap.select("category_id"), max_broadcast_bytes, "category codes",
+                              decision=broadcast)
     missing = cleaned.join(side, "category_id", "left_anti")
     return missing.groupBy("category_id").agg(
         F.count(F.lit(1)).alias("rows"), F.count_distinct("user_id").alias("users"))

@@ -38,13 +38,31 @@ def measured_bytes(df: DataFrame) -> tuple[int, int]:
 
 
 def broadcast_if_small(df: DataFrame, max_bytes: int = DEFAULT_BROADCAST_BYTES,
-                       label: str = "side") -> DataFrame:
+                       label: str = "side", measured: DataFrame | None = None,
+                       extra_bytes_per_row: int = 0, decision: bool | None = None) -> DataFrame:
     """``F.broadcast(df)`` when its measured size is within ``max_bytes``; otherwise
     ``df`` unchanged, so the join shuffles (and adaptive execution may still pick
-    a broadcast or split skewed keys)."""
-    rows, size = measured_bytes(df)
+    a broadcast or split skewed keys).
+
+    ``measured`` is a cheaper frame known to be at least as large as ``df`` (for
+    example the category map for a table keyed by category name); it is measured
+    instead, so that ``df`` is not computed twice, and ``extra_bytes_per_row``
+    covers columns ``df`` has beyond it. A ``decision`` made earlier skips the
+    measurement.
+    """
+    if decision is not None:
+        return F.broadcast(df) if decision else df
+    rows, size = measured_bytes(measured if measured is not None else df)
+    size += extra_bytes_per_row * rows
     if size <= max_bytes:
         log.info("broadcasting %s: %d rows, %d bytes", label, rows, size)
         return F.broadcast(df)
     log.info("not broadcasting %s: %d rows, %d bytes > %d", label, rows, size, max_bytes)
     return df
+
+
+def fits_broadcast(df: DataFrame, max_bytes: int = DEFAULT_BROADCAST_BYTES,
+                   extra_bytes_per_row: int = 0) -> bool:
+    """Whether ``df`` (plus ``extra_bytes_per_row`` per row) is small enough to broadcast."""
+    rows, size = measured_bytes(df)
+    return size + extra_bytes_per_row * rows <= max_bytes

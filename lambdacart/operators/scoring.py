@@ -17,7 +17,6 @@ from lambdacart.config import DEFAULT_WINDOW, BehaviorWindow
 from lambdacart.functions.behavior import is_behavior
 from lambdacart.functions.epoch import days_since, epoch_day
 from lambdacart.functions.scores import quintile_score, rank_to_score
-from lambdacart.operators.joins import DEFAULT_BROADCAST_BYTES, broadcast_if_small
 from lambdacart.schemas import COUNTERS, SCORE_COLUMNS
 
 
@@ -30,18 +29,19 @@ def recency_frequency(enriched: DataFrame, window: BehaviorWindow = DEFAULT_WIND
                            "F")
 
 
-def dense_rank_of(df: DataFrame, col: str, descending: bool = False, name: str | None = None,
-                  max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
+def dense_rank_of(df: DataFrame, col: str, descending: bool = False,
+                  name: str | None = None) -> DataFrame:
     """Adds the dense rank of ``col`` over all rows, computed on its distinct values.
 
-    The distinct values are few (see the module note) and are ranked in one small
-    window, then joined back by broadcast when their measured size allows.
+    Only for R and F, whose distinct values are provably few (see the module
+    note: a few kilobytes for the window's days, and under 10 MB of F values even
+    at 10^13 buys). They are ranked in one small window and broadcast back.
     """
     name = name or f"{col}_rank"
     order = F.col(col).desc() if descending else F.col(col).asc()
     values = df.select(col).distinct()
     ranked = values.select(col, F.dense_rank().over(Window.orderBy(order)).cast("int").alias(name))
-    return df.join(broadcast_if_small(ranked, max_broadcast_bytes, f"{col} ranks"), col, "left")
+    return df.join(F.broadcast(ranked), col, "left")
 
 
 def rf_ranks(rf: DataFrame) -> DataFrame:
@@ -58,29 +58,29 @@ def rf_scores(rf: DataFrame) -> DataFrame:
         "user_id", *SCORE_COLUMNS)
 
 
-def _ahead_counts(rf: DataFrame, col: str, descending: bool, name: str,
-                  max_broadcast_bytes: int) -> DataFrame:
+def _ahead_counts(rf: DataFrame, col: str, descending: bool, name: str) -> DataFrame:
     """For each row, how many rows have a strictly better ``col`` value.
 
-    A histogram of the values, a running sum over it in one small window, and a
-    broadcast join back; the per-buyer frame is never sorted globally.
+    A histogram of the values (one row per distinct R or F, bounded as for the
+    ranks), a running sum over it in one small window, and a broadcast join
+    back; the per-buyer frame is never sorted globally.
     """
     hist = rf.groupBy(col).agg(F.count(F.lit(1)).alias("_n"))
     order = F.col(col).desc() if descending else F.col(col).asc()
     w = Window.orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     ahead = hist.select(col, F.coalesce(F.sum("_n").over(w), F.lit(0)).alias(name))
-    return rf.join(broadcast_if_small(ahead, max_broadcast_bytes, f"{col} histogram"), col, "left")
+    return rf.join(F.broadcast(ahead), col, "left")
 
 
-def rf_quintile_scores(rf: DataFrame, max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
+def rf_quintile_scores(rf: DataFrame) -> DataFrame:
     """Scores by fifths of the buyer population: 5 - floor(5 * ahead / N).
 
     Ties share a score because equal values have equal ``ahead`` counts. N is a
     scalar subquery, used as a constant.
     """
     n = rf.agg(F.count(F.lit(1))).scalar()
-    with_r = _ahead_counts(rf, "R", False, "_ahead_r", max_broadcast_bytes)
-    with_f = _ahead_counts(with_r, "F", True, "_ahead_f", max_broadcast_bytes)
+    with_r = _ahead_counts(rf, "R", False, "_ahead_r")
+    with_f = _ahead_counts(with_r, "F", True, "_ahead_f")
     scored = with_f.select("user_id", "R", quintile_score("_ahead_r", n).alias("R_score"),
                            "F", quintile_score("_ahead_f", n).alias("F_score"))
     return scored.withColumn("score", (F.col("R_score") + F.col("F_score")).cast("int"))

@@ -62,13 +62,26 @@ def _nonempty(c: str) -> Column:
     return F.coalesce(F.length(c) > 0, F.lit(False))
 
 
-def lookup_categories(requests: DataFrame, category_view: DataFrame,
+# A category view row beyond its name: four counters and row overhead.
+VIEW_ROW_EXTRA_BYTES = 8 * len(COUNTERS) + 8
+
+
+def category_view_side(category_view: DataFrame, cmap: DataFrame | None,
+                       max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
+    """The category view for a join, broadcast when small enough. The view has at
+    most one row per name of the category map (live events only apply to mapped
+    codes), so measuring the map bounds the view without computing it twice."""
+    return broadcast_if_small(category_view, max_broadcast_bytes, "category view", measured=cmap,
+                              extra_bytes_per_row=VIEW_ROW_EXTRA_BYTES)
+
+
+def lookup_categories(requests: DataFrame, category_view: DataFrame, cmap: DataFrame | None = None,
                       max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
     """Counters for every distinct category name asked for; null when unknown.
     Matching is exact text."""
     names = requests.where(_nonempty("category")).select("category").distinct()
     view = category_view.select(F.col("category_desc").alias("category"), *COUNTERS)
-    return names.join(broadcast_if_small(view, max_broadcast_bytes, "category view"), "category", "left")
+    return names.join(category_view_side(view, cmap, max_broadcast_bytes), "category", "left")
 
 
 def lookup_users(requests: DataFrame, user_view: DataFrame) -> DataFrame:
@@ -89,6 +102,7 @@ def route_requests(requests: DataFrame) -> DataFrame:
 
 
 def answer_search_requests(requests: DataFrame, category_view: DataFrame, user_view: DataFrame,
+                           cmap: DataFrame | None = None,
                            max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
     """One answer per request: the category view's counters, or the user view's
     counters and scores, or nulls."""
@@ -97,7 +111,7 @@ def answer_search_requests(requests: DataFrame, category_view: DataFrame, user_v
                                *[F.col(c).alias(f"_c_{c}") for c in COUNTERS])
     usr = user_view.select(F.col("user_id").alias("_uk"),
                            *[F.col(c).alias(f"_u_{c}") for c in VALUE_COLUMNS])
-    cat = broadcast_if_small(cat, max_broadcast_bytes, "category view")
+    cat = category_view_side(cat, cmap, max_broadcast_bytes)
     with_cat = routed.join(cat, (routed.route == "category") & (routed.lookup_key == cat._ck), "left")
     with_usr = with_cat.join(usr, (with_cat.route == "user") & (with_cat.lookup_key == usr._uk), "left")
     values = [F.coalesce(F.col(f"_c_{c}"), F.col(f"_u_{c}")).alias(c) for c in COUNTERS]

@@ -15,7 +15,7 @@ from lambdacart.config import DEFAULT_WINDOW, BehaviorWindow, prepare_session
 from lambdacart.operators import category as cat_ops
 from lambdacart.operators import live as live_ops
 from lambdacart.operators import metrics, scoring
-from lambdacart.operators.joins import broadcast_if_small
+from lambdacart.operators.joins import broadcast_if_small, fits_broadcast
 from lambdacart.operators.cleaning import clean_behavior
 from lambdacart.sources.tables import read_input
 
@@ -48,9 +48,15 @@ class Context:
     def category_map(self) -> DataFrame:
         return cat_ops.category_map(self.category)
 
+    @cached_property
+    def broadcast_category_map(self) -> bool:
+        """Measured once per run: whether the category map is small enough to broadcast."""
+        return fits_broadcast(self.category_map)
+
     @cached_property
     def enriched(self) -> DataFrame:
-        return cat_ops.enrich_with_category(self.cleaned, self.category_map)
+        return cat_ops.enrich_with_category(self.cleaned, self.category_map,
+                                            broadcast=self.broadcast_category_map)
 
     @cached_property
     def category_counts(self) -> DataFrame:
@@ -80,7 +86,8 @@ class Context:
 
     @cached_property
     def live_outcomes(self) -> DataFrame:
-        side = broadcast_if_small(self.category_map, label="category map")
+        side = broadcast_if_small(self.category_map, label="category map",
+                                  decision=self.broadcast_category_map)
         parsed = live_ops.parse_events(self.live_messages)
         return live_ops.event_status(live_ops.resolve_category(parsed, side))
 

@@ -91,7 +91,8 @@ def enrich_behavior_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unknown_category_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     ctx = _ctx(spark, data_dir)
-    return cat_ops.unknown_category_codes(ctx.cleaned, ctx.category_map)
+    return cat_ops.unknown_category_codes(ctx.cleaned, ctx.category_map,
+                                          broadcast=ctx.broadcast_category_map)
 
 
 def preview_enriched_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -406,7 +407,7 @@ def serving_user_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lookup_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     ctx = _ctx(spark, data_dir)
-    return serving.lookup_categories(ctx.table("search_requests"), _category_view(ctx))
+    return serving.lookup_categories(ctx.table("search_requests"), _category_view(ctx), ctx.category_map)
 
 
 def lookup_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -417,7 +418,7 @@ def lookup_users(spark: SparkSession, data_dir: str) -> DataFrame:
 def answer_search_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     ctx = _ctx(spark, data_dir)
     return serving.answer_search_requests(ctx.table("search_requests"), _category_view(ctx),
-                                          _user_view(ctx))
+                                          _user_view(ctx), ctx.category_map)
 
 
 def format_search_report(spark: SparkSession, data_dir: str) -> DataFrame:
