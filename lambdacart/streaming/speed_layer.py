@@ -15,6 +15,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
 
@@ -25,12 +26,16 @@ from lambdacart.operators.live import (
     parse_events, resolve_category,
 )
 from lambdacart.operators.live import sum_deltas
+from lambdacart.schemas import LIVE_MESSAGE
 from lambdacart.streaming.store import LiveStore, finished_deltas, last_finished_batch, latest_snapshot
 
 log = logging.getLogger(__name__)
 
 ARCHIVE_COLUMNS = ("topic_partition", "msg_offset", "msg_time", "msg_key", "value")
 
+# Archived messages with the batch that landed them (a folder partition column).
+ARCHIVE_SCHEMA = T.StructType(LIVE_MESSAGE.fields + [T.StructField("batch_id", T.LongType())])
+
 
 def _offset_ranges(batch: DataFrame) -> list[tuple[int, int, int]]:
     """(partition, lowest offset, highest offset) of a batch: one row per topic
@@ -53,7 +58,8 @@ def land_messages(batch: DataFrame, batch_id: int, store: LiveStore) -> DataFram
     fresh = unique
     if ranges:
         try:
-            prior = spark.read.parquet(store.archive).where(F.col("batch_id") < batch_id)
+            prior = (spark.read.schema(ARCHIVE_SCHEMA).parquet(store.archive)
+                     .where(F.col("batch_id") < batch_id))
         except AnalysisException:
             prior = None
         if prior is not None:
@@ -66,7 +72,8 @@ def land_messages(batch: DataFrame, batch_id: int, store: LiveStore) -> DataFram
     path = store.batch_path("archive", batch_id)
     (fresh.repartition("topic_partition").sortWithinPartitions(*MESSAGE_KEY)
      .write.mode("overwrite").partitionBy("topic_partition").parquet(path))
-    return spark.read.parquet(path).select(*ARCHIVE_COLUMNS)
+    # Declared schema: a batch of replays only writes no files at all.
+    return spark.read.schema(LIVE_MESSAGE).parquet(path).select(*ARCHIVE_COLUMNS)
 
 
 def process_batch(batch: DataFrame, batch_id: int, store: LiveStore, cmap_side: DataFrame) -> None:
@@ -132,7 +139,7 @@ def read_archive(spark: SparkSession, store: LiveStore) -> DataFrame:
     """Archived messages of finished batches."""
     done = broadcast_if_small(spark.read.parquet(store.finished).select("batch_id").distinct(),
                               label="finished batches")
-    arch = spark.read.parquet(store.archive)
+    arch = spark.read.schema(ARCHIVE_SCHEMA).parquet(store.archive)
     return arch.join(done, "batch_id", "left_semi").select(*ARCHIVE_COLUMNS)
 
 
