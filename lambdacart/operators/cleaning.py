@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from lambdacart.config import DEFAULT_WINDOW, BehaviorWindow
 from lambdacart.functions.epoch import epoch_day, epoch_to_text, parse_epoch
+from lambdacart.operators.joins import explode_range
 
 TEXT_FIELDS = ("user_id", "item_id", "category_id", "behavior_type")
 CLEAN_KEY = TEXT_FIELDS + ("behavior_timestamp",)
@@ -113,25 +114,14 @@ def quality_from_groups(groups: DataFrame) -> DataFrame:
         "reason", F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows"))
 
 
-# Rejected groups are expanded back to rows in chunks of this many copies, so a
-# row repeated billions of times never becomes one huge array in one task.
-EXPAND_CHUNK = 1 << 20
-
-
 def quarantine_from_groups(groups: DataFrame, partitions: int | None = None) -> DataFrame:
     """Every rejected raw row as read, repeats restored, with its reason.
 
-    Each group becomes ceil(copies / EXPAND_CHUNK) chunk rows, which are spread
-    round-robin before each chunk is expanded to its rows.
+    Groups are expanded back to one row per copy in bounded chunks, so a row
+    repeated billions of times is spread over many tasks.
     """
     bad = groups.where(F.col("reason").isNotNull())
-    last_chunk = F.floor((F.col("copies") - 1) / F.lit(EXPAND_CHUNK))
-    chunks = (bad.withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("bigint"), last_chunk)))
-              .withColumn("_n", F.least(F.lit(EXPAND_CHUNK).cast("bigint"),
-                                        F.col("copies") - F.col("_chunk") * EXPAND_CHUNK)))
-    n = partitions or int(groups.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    chunks = chunks.repartition(n)
-    return (chunks.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("_n"))))
+    return (explode_range(bad, "copies", "_copy", partitions)
             .select(*TEXT_FIELDS, F.col("raw_ts").alias("behavior_timestamp"), "reason"))
 
 

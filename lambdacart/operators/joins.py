@@ -66,3 +66,23 @@ def fits_broadcast(df: DataFrame, max_bytes: int = DEFAULT_BROADCAST_BYTES,
     """Whether ``df`` (plus ``extra_bytes_per_row`` per row) is small enough to broadcast."""
     rows, size = measured_bytes(df)
     return size + extra_bytes_per_row * rows <= max_bytes
+
+
+# Generated rows are produced in chunks of this many, so a huge count never
+# becomes one huge array in one task.
+EXPAND_CHUNK = 1 << 20
+
+
+def explode_range(df: DataFrame, count_col: str, out_col: str, partitions: int | None = None) -> DataFrame:
+    """Each row repeated once for every value 1..count of ``count_col`` (in
+    ``out_col``). Rows are first split into chunks of at most EXPAND_CHUNK values,
+    spread round-robin, then each chunk is expanded."""
+    n = F.col(count_col).cast("bigint")
+    last_chunk = F.floor((n - 1) / F.lit(EXPAND_CHUNK))
+    chunks = df.withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("bigint"), last_chunk)))
+    lo = F.col("_chunk") * EXPAND_CHUNK + 1
+    hi = F.least(n, (F.col("_chunk") + 1) * EXPAND_CHUNK)
+    parts = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = chunks.withColumn("_lo", lo).withColumn("_hi", hi).repartition(parts)
+    return (spread.withColumn(out_col, F.explode(F.sequence(F.col("_lo"), F.col("_hi"))))
+            .drop("_chunk", "_lo", "_hi"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from lambdacart.config import new_workspace
 from lambdacart.operators import approx, category as cat_ops, cleaning, live as live_ops
-from lambdacart.operators import metrics, scoring, serving, submissions as sub_ops, topk
+from lambdacart.operators import metrics, scoring, segments, serving, submissions as sub_ops, topk
 from lambdacart.plans import batch
 from lambdacart.plans.context import Context
 from lambdacart.schemas import COUNTERS, SCORE_COLUMNS
@@ -242,6 +242,24 @@ def top_scored_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return topk.top_scored_users(_ctx(spark, data_dir).scores, 5)
 
 
+# Learned views of the shoppers.
+
+def user_rf_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Buyer segments by k-means over recency and frequency."""
+    return segments.rf_clusters(_ctx(spark, data_dir).recency_frequency)
+
+
+def buy_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every user's probability of buying, learned from their other activity."""
+    return segments.buy_propensity(_ctx(spark, data_dir).cleaned)
+
+
+def item_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten unseen, popular products of each user's favourite category name."""
+    ctx = _ctx(spark, data_dir)
+    return segments.item_recommendations(ctx.enriched, metrics.user_top_category(ctx.enriched), 10)
+
+
 # Approximate metrics.
 
 def approx_daily_uv(spark: SparkSession, data_dir: str) -> DataFrame:
