@@ -65,6 +65,23 @@ def valid_rows(raw: DataFrame, window: BehaviorWindow = DEFAULT_WINDOW) -> DataF
             .select(*TEXT_FIELDS, epoch.alias("behavior_timestamp")))
 
 
+def filter_date_range(df: DataFrame, window: BehaviorWindow = DEFAULT_WINDOW,
+                      epoch_col: str = "behavior_timestamp") -> DataFrame:
+    """Rows whose UTC day lies in the window, both end days whole; a test on the
+    integer epoch, so Parquet statistics can skip files outside the window."""
+    return df.where(F.col(epoch_col).between(window.start_epoch, window.end_epoch))
+
+
+def filter_behavior(df: DataFrame, kind: str = "buy") -> DataFrame:
+    """Rows of exactly one behaviour type (case and blanks matter)."""
+    return df.where(F.col("behavior_type") == F.lit(kind))
+
+
+def dedupe_behavior(df: DataFrame) -> DataFrame:
+    """One row per distinct (user, item, category, behaviour, epoch)."""
+    return df.dropDuplicates(list(CLEAN_KEY))
+
+
 def add_behavior_date(df: DataFrame) -> DataFrame:
     return df.withColumn("behavior_date", epoch_to_text("behavior_timestamp"))
 
@@ -76,7 +93,7 @@ def clean_behavior(raw: DataFrame, window: BehaviorWindow = DEFAULT_WINDOW) -> D
     adjacent repeats map-side and spreads heavy users over many reducers, since
     the key includes item and second.
     """
-    return add_behavior_date(valid_rows(raw, window).distinct())
+    return add_behavior_date(dedupe_behavior(valid_rows(raw, window)))
 
 
 def grouped_classification(raw: DataFrame, window: BehaviorWindow = DEFAULT_WINDOW) -> DataFrame:

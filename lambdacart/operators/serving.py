@@ -75,6 +75,17 @@ def category_view_side(category_view: DataFrame, cmap: DataFrame | None,
                               extra_bytes_per_row=VIEW_ROW_EXTRA_BYTES)
 
 
+def lookup_category(category_view: DataFrame, name: str) -> DataFrame:
+    """The four counters of one category name (exact text); no row when unknown.
+    The view is written sorted by name, so the filter skips row groups."""
+    return category_view.where(F.col("category_desc") == F.lit(name)).select("category_desc", *COUNTERS)
+
+
+def lookup_user(user_view: DataFrame, user_id: str) -> DataFrame:
+    """Counters and scores of one user id (exact text); no row when unknown."""
+    return user_view.where(F.col("user_id") == F.lit(user_id)).select("user_id", *VALUE_COLUMNS)
+
+
 def lookup_categories(requests: DataFrame, category_view: DataFrame, cmap: DataFrame | None = None,
                       max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
     """Counters for every distinct category name asked for; null when unknown.

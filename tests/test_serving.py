@@ -113,3 +113,10 @@ def test_golden_message(spark):
     value = rec.select(__import__("lambdacart.functions.messages", fromlist=["x"]).encode_message()).first()[0]
     assert value == ('{"user_id":"111","item_id":"111","category_id":"1000858","pv_val":true,'
                      '"fav_val":false,"cart_val":false,"buy_val":false}')
+
+
+def test_single_key_lookups(spark):
+    view = spark.createDataFrame([("Books", 5, 0, 1, 2), ("Toys", 1, 1, 1, 1)],
+                                 "category_desc string, pv bigint, fav bigint, cart bigint, buy bigint")
+    assert [tuple(r) for r in serving.lookup_category(view, "Books").collect()] == [("Books", 5, 0, 1, 2)]
+    assert serving.lookup_category(view, "books").count() == 0
