@@ -74,6 +74,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Make sure ``DataFrame.checkpoint`` has a folder to write to; returns it."""
+    return checkpoint_root(spark)
+
+
 def new_workspace(spark: SparkSession, label: str) -> str:
     """A new, empty folder under the checkpoint root for one run's tables."""
     root = checkpoint_root(spark)

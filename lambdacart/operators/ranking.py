@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lambdacart.config import ensure_checkpoint_dir
 from lambdacart.operators.joins import broadcast_if_small
 
 
@@ -32,6 +33,7 @@ def distributed_row_number(df: DataFrame, group: str, order: list[Column], name:
     numbered = sorted_rows.withColumn("_task", F.spark_partition_id()).withColumn(
         "_pos", F.monotonically_increasing_id())
     if checkpoint:
+        ensure_checkpoint_dir(spark)
         numbered = numbered.checkpoint(eager=True)
     runs = numbered.groupBy("_task", group).agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(group).orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)

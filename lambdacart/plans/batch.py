@@ -16,9 +16,13 @@ from lambdacart.operators import category as cat_ops
 from lambdacart.operators import cleaning, metrics, scoring
 from lambdacart.operators.serving import publish_keyed
 from lambdacart.operators.topk import order_by_buys
+from lambdacart.functions.epoch import epoch_day
 from lambdacart.plans.context import Context
 from lambdacart.sources.tables import Warehouse
 
+CLEAN_COLUMNS = ("user_id", "item_id", "category_id", "behavior_type", "behavior_timestamp",
+                 "behavior_date")
+
 # Tables of the batch refresh, in job order.
 REFRESH_TABLES = (
     "user_behavior", "category", "category_id_desc", "category_behavior",
@@ -33,7 +37,10 @@ def run_ingest(ctx: Context, wh: Warehouse) -> dict[str, DataFrame]:
     raw = ctx.raw_behavior
     raw.createOrReplaceTempView("user_behavior_raw")
     groups = wh.write_table(cleaning.grouped_classification(raw, ctx.window), "ingest_groups")
-    cleaned = wh.write_table(cleaning.cleaned_from_groups(groups), "user_behavior")
+    # Partitioned by UTC day, so date filters on the table prune whole folders.
+    by_day = cleaning.cleaned_from_groups(groups).withColumn("day", epoch_day("behavior_timestamp"))
+    cleaned = wh.write_table(by_day, "user_behavior", partition_by=["day"]).select(
+        *CLEAN_COLUMNS)
     quality = wh.write_table(cleaning.quality_from_groups(groups), "ingest_quality")
     quarantine = wh.write_table(cleaning.quarantine_from_groups(groups), "user_behavior_quarantine")
     wh.drop_table("user_behavior_raw")
@@ -41,15 +48,18 @@ def run_ingest(ctx: Context, wh: Warehouse) -> dict[str, DataFrame]:
 
 
 def latest_version(spark: SparkSession, root: str) -> tuple[DataFrame | None, int]:
-    """Newest ``root/v=N`` snapshot and N, or (None, 0) when there is none."""
+    """Newest ``root/v=N`` snapshot and N, or (None, 0) when there is none.
+
+    N comes from the one-row markers under ``root/_versions``, written after each
+    snapshot is complete, so finding it never scans snapshot data.
+    """
     try:
-        versions = spark.read.parquet(root)
+        v = spark.read.parquet(f"{root}/_versions").agg(F.max("v")).first()[0]
     except AnalysisException:
         return None, 0
-    v = versions.agg(F.max("v")).first()[0]
     if v is None:
         return None, 0
-    return versions.where(F.col("v") == v).drop("v"), int(v)
+    return spark.read.parquet(f"{root}/v={int(v)}"), int(v)
 
 
 def publish_snapshot(spark: SparkSession, new: DataFrame, key: str, root: str,
@@ -61,6 +71,8 @@ def publish_snapshot(spark: SparkSession, new: DataFrame, key: str, root: str,
     merged = publish_keyed(new, key, previous, origin=origin)
     path = f"{root}/v={v + 1}"
     merged.repartitionByRange(key).sortWithinPartitions(key).write.mode("overwrite").parquet(path)
+    (spark.createDataFrame([(v + 1,)], "version long").write.mode("overwrite")
+     .parquet(f"{root}/_versions/v={v + 1}"))
     return spark.read.parquet(path)
 
 
@@ -76,7 +88,9 @@ def batch_refresh(ctx: Context, wh: Warehouse, serving_root: str | None = None)
     cleaned = run_ingest(ctx, wh)["user_behavior"]
     category = wh.write_table(ctx.category, "category")
     cmap = wh.write_table(cat_ops.category_map(category), "category_id_desc", sort_by=["category_id"])
-    enriched = wh.write_table(cat_ops.enrich_with_category(cleaned, cmap), "category_behavior")
+    enriched = wh.write_table(
+        cat_ops.enrich_with_category(cleaned, cmap).withColumn("day", epoch_day("behavior_timestamp")),
+        "category_behavior", partition_by=["day"]).drop("day")
     cat_sum = wh.write_table(order_by_buys(metrics.category_behavior_counts(enriched), "category_desc"),
                              "category_behavior_sum")
     user_counts = wh.write_table(order_by_buys(metrics.user_behavior_counts(cleaned), "user_id"),

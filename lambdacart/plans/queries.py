@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lambdacart.config import new_workspace
+from lambdacart.functions.epoch import epoch_day
 from lambdacart.operators import approx, category as cat_ops, cleaning, live as live_ops
 from lambdacart.operators import metrics, scoring, segments, serving, submissions as sub_ops, topk
 from lambdacart.plans import batch
@@ -85,7 +86,8 @@ def category_code_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enrich_behavior_log(spark: SparkSession, data_dir: str) -> DataFrame:
     ctx = _ctx(spark, data_dir)
-    return _warehouse(spark, "enrich").write_table(ctx.enriched, "category_behavior").select(
+    by_day = ctx.enriched.withColumn("day", epoch_day("behavior_timestamp"))
+    return _warehouse(spark, "enrich").write_table(by_day, "category_behavior", partition_by=["day"]).select(
         *ENRICHED_COLUMNS)
 
 

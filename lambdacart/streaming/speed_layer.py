@@ -160,4 +160,6 @@ def compact_deltas(spark: SparkSession, store: LiveStore) -> int | None:
     parts = later if snap is None else snap.unionByName(later)
     (sum_deltas(parts).repartitionByRange("scope", "key").sortWithinPartitions("scope", "key")
      .write.mode("overwrite").parquet(f"{store.snapshots}/through={last}"))
+    (spark.createDataFrame([(last,)], "covers long").write.mode("overwrite")
+     .parquet(f"{store.snapshots}/_done/through={last}"))
     return last

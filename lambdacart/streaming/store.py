@@ -87,15 +87,17 @@ def last_finished_batch(spark: SparkSession, store: LiveStore) -> int | None:
 
 
 def latest_snapshot(spark: SparkSession, store: LiveStore) -> tuple[DataFrame | None, int]:
-    """The newest compacted snapshot and the last batch id it covers (-1 if none)."""
-    snaps = _read_or_none(spark, store.snapshots)
-    if snaps is None:
-        return None, -1
-    through = snaps.agg(F.max("through")).first()[0]
+    """The newest compacted snapshot and the last batch id it covers (-1 if none).
+
+    Found from the one-row markers under ``snapshots/_done``, written after each
+    snapshot is complete, so a half-written snapshot is never read.
+    """
+    done = _read_or_none(spark, f"{store.snapshots}/_done")
+    through = None if done is None else done.agg(F.max("through")).first()[0]
     if through is None:
         return None, -1
     through = int(through)
-    return snaps.where(F.col("through") == through).drop("through"), through
+    return spark.read.parquet(f"{store.snapshots}/through={through}"), through
 
 
 def finished_deltas(spark: SparkSession, store: LiveStore, after: int = -1,
