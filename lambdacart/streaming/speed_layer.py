@@ -79,6 +79,8 @@ def land_messages(batch: DataFrame, batch_id: int, store: LiveStore) -> DataFram
 def process_batch(batch: DataFrame, batch_id: int, store: LiveStore, cmap_side: DataFrame) -> None:
     """One micro-batch: land, parse, resolve, then write deltas, rejects and the marker."""
     spark = batch.sparkSession
+    # The batch is read by the offset-range check, the anti-join and the write.
+    batch = batch.persist()
     landed = land_messages(batch, batch_id, store)
     outcomes = event_status(resolve_category(parse_events(landed), cmap_side)).persist()
     try:
@@ -93,6 +95,7 @@ def process_batch(batch: DataFrame, batch_id: int, store: LiveStore, cmap_side:
          .write.mode("overwrite").parquet(store.batch_path("finished", batch_id)))
     finally:
         outcomes.unpersist()
+        batch.unpersist()
 
 
 def run_speed_layer(messages: DataFrame, cmap: DataFrame, store: LiveStore, *,
@@ -123,8 +126,10 @@ def run_archive(messages: DataFrame, store: LiveStore, *, trigger: dict | None =
     trigger = trigger or {"processingTime": DEFAULT_TRIGGER_INTERVAL}
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
         landed = land_messages(batch, batch_id, store)
         n = landed.count()
+        batch.unpersist()
         (batch.sparkSession.createDataFrame([(batch_id, n)], "batch_id long, messages long")
          .write.mode("overwrite").parquet(store.batch_path("finished", batch_id)))
 

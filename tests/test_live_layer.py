@@ -194,3 +194,15 @@ def test_archive_lands_each_message_once(spark, tmp_path):
     q.awaitTermination()
     rows = speed_layer.read_archive(spark, store).collect()
     assert sorted(r["msg_offset"] for r in rows) == list(range(len(LIVE_JSONL)))
+
+
+def test_stream_totals_equal_batch_totals(spark):
+    """The speed layer run over the topic table adds up to what the batch form of
+    the same operators computes, which the serving views use."""
+    from lambdacart.plans import queries
+    from lambdacart.plans.context import Context
+    from tests.compare import data_dir
+    folder = data_dir("sf0.01")
+    streamed = {(r["scope"], r["key"]): tuple(r)[2:] for r in queries.speed_layer_job(spark, folder).collect()}
+    batch = {(r["scope"], r["key"]): tuple(r)[2:] for r in Context(spark, folder).live_totals.collect()}
+    assert streamed == batch and streamed
