@@ -22,7 +22,7 @@ from lambdacart.schemas import COUNTERS, SCORE_COLUMNS
 from lambdacart.sources.tables import Warehouse, read_input
 from lambdacart.sources.topic import read_event_stream, write_events
 from lambdacart.streaming import counters, speed_layer
-from lambdacart.streaming.store import LiveStore, live_totals
+from lambdacart.streaming.store import LiveStore, live_hourly_totals, live_totals
 
 CLEAN_COLUMNS = ("user_id", "item_id", "category_id", "behavior_type", "behavior_timestamp",
                  "behavior_date")
@@ -398,7 +398,8 @@ def live_user_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def live_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return live_ops.live_hourly_counts(_ctx(spark, data_dir).live_applied)
+    """Hourly live counters as the speed layer keeps them, per micro-batch."""
+    return live_hourly_totals(spark, run_speed_layer_once(spark, data_dir))
 
 
 def live_distinct_users(spark: SparkSession, data_dir: str) -> DataFrame:

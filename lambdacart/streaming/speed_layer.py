@@ -23,7 +23,7 @@ from lambdacart.config import DEFAULT_TRIGGER_INTERVAL
 from lambdacart.operators.joins import DEFAULT_BROADCAST_BYTES, broadcast_if_small
 from lambdacart.operators.live import (
     APPLIED, MESSAGE_KEY, NO_CATEGORY, REJECTED, dedupe_messages, event_deltas, event_status,
-    parse_events, resolve_category,
+    live_hourly_counts, parse_events, resolve_category,
 )
 from lambdacart.operators.live import sum_deltas
 from lambdacart.schemas import LIVE_MESSAGE
@@ -84,8 +84,11 @@ def process_batch(batch: DataFrame, batch_id: int, store: LiveStore, cmap_side:
     landed = land_messages(batch, batch_id, store)
     outcomes = event_status(resolve_category(parse_events(landed), cmap_side)).persist()
     try:
-        deltas = event_deltas(outcomes.where(F.col("outcome") == APPLIED))
-        deltas.write.mode("overwrite").parquet(store.batch_path("deltas", batch_id))
+        applied = outcomes.where(F.col("outcome") == APPLIED)
+        event_deltas(applied).write.mode("overwrite").parquet(store.batch_path("deltas", batch_id))
+        # Per-hour increments by broker time; no watermark, so a late message
+        # still lands in its own hour.
+        live_hourly_counts(applied).write.mode("overwrite").parquet(store.batch_path("hourly", batch_id))
         rejects = outcomes.where(F.col("outcome").isin(REJECTED, NO_CATEGORY)).select(
             *MESSAGE_KEY, "user_id", "category_id", F.col("outcome").alias("reason"), "message")
         rejects.write.mode("overwrite").parquet(store.batch_path("rejects", batch_id))

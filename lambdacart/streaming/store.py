@@ -6,6 +6,7 @@ Layout under one root:
 * ``archive/batch_id=N/topic_partition=P/`` - every message landed once.
 * ``deltas/batch_id=N/`` - counter increments per (scope, key) of batch N.
 * ``rejects/batch_id=N/`` - rejected and unknown-category messages with a reason.
+* ``hourly/batch_id=N/`` - applied increments per hour of broker time in batch N.
 * ``finished/batch_id=N/`` - a marker written after batch N's outputs.
 * ``snapshots/through=N/`` - live totals of batches 0..N, written by compaction.
 
@@ -118,6 +119,17 @@ def finished_deltas(spark: SparkSession, store: LiveStore, after: int = -1,
     return deltas.where(in_range).join(ids, "batch_id", "left_semi").drop("batch_id")
 
 
+def live_hourly_totals(spark: SparkSession, store: LiveStore) -> DataFrame:
+    """Applied increments per broker-time hour over all finished batches."""
+    hourly = _read_or_none(spark, f"{store.root.rstrip('/')}/hourly")
+    done = finished_batches(spark, store)
+    if hourly is None or done is None:
+        return spark.createDataFrame([], "window_start timestamp, pv long, fav long, cart long, buy long")
+    ids = broadcast_if_small(done.select("batch_id").distinct(), label="finished batches")
+    rows = hourly.join(ids, "batch_id", "left_semi")
+    return rows.groupBy("window_start").agg(*[F.sum(c).cast("bigint").alias(c) for c in COUNTERS])
+
+
 def live_totals(spark: SparkSession, store: LiveStore) -> DataFrame:
     """Live totals per (scope, key): the latest snapshot plus later finished batches."""
     snap, through = latest_snapshot(spark, store)

@@ -206,3 +206,20 @@ def test_stream_totals_equal_batch_totals(spark):
     streamed = {(r["scope"], r["key"]): tuple(r)[2:] for r in queries.speed_layer_job(spark, folder).collect()}
     batch = {(r["scope"], r["key"]): tuple(r)[2:] for r in Context(spark, folder).live_totals.collect()}
     assert streamed == batch and streamed
+
+
+def test_late_messages_count_in_their_own_hour(spark, batch, tmp_path):
+    import datetime as dt
+    from lambdacart.schemas import LIVE_MESSAGE
+    from lambdacart.streaming.store import live_hourly_totals
+    value = LIVE_JSONL[0]
+    # Made-up topic rows: the third message arrives last but carries a time two hours earlier.
+    t = dt.datetime(2017, 12, 4, 10, 30)
+    rows = [(0, 0, t, None, value), (1, 0, t + dt.timedelta(hours=1), None, value),
+            (2, 0, t - dt.timedelta(hours=2), None, value)]
+    store = LiveStore(str(tmp_path / "store"))
+    msgs = spark.createDataFrame(rows, LIVE_MESSAGE)
+    speed_layer.process_batch(msgs.where("msg_offset < 2"), 0, store, batch["cmap"])
+    speed_layer.process_batch(msgs.where("msg_offset = 2"), 1, store, batch["cmap"])
+    got = {r["window_start"].hour: r["pv"] for r in live_hourly_totals(spark, store).collect()}
+    assert got == {10: 1, 11: 1, 8: 1}
