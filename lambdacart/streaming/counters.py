@@ -39,11 +39,21 @@ def running_counts(applied: DataFrame, scope: str) -> DataFrame:
     return applied.groupBy(key).agg(*flag_counts())
 
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def run_running_counts(messages: DataFrame, cmap: DataFrame, scope: str, root: str, *,
-                       trigger: dict | None = None,
+                       trigger: dict | None = None, rocksdb_state: bool = False,
                        max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES) -> StreamingQuery:
     """Start the running counters of one scope; changed keys go to
-    ``root/updates/batch_id=N``."""
+    ``root/updates/batch_id=N``.
+
+    ``rocksdb_state`` keeps the state on local disk through RocksDB rather than
+    in executor memory, which the per-user counters need at full size. It must be
+    chosen when the checkpoint is first created.
+    """
+    if rocksdb_state:
+        messages.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
     cmap_side = broadcast_if_small(cmap.persist(), max_broadcast_bytes, "category map")
     counts = running_counts(applied_stream(messages, cmap_side), scope)
     trigger = trigger or {"processingTime": DEFAULT_TRIGGER_INTERVAL}

@@ -223,3 +223,17 @@ def test_late_messages_count_in_their_own_hour(spark, batch, tmp_path):
     speed_layer.process_batch(msgs.where("msg_offset = 2"), 1, store, batch["cmap"])
     got = {r["window_start"].hour: r["pv"] for r in live_hourly_totals(spark, store).collect()}
     assert got == {10: 1, 11: 1, 8: 1}
+
+
+def test_running_user_counters_on_rocksdb_state(spark, batch, tmp_path):
+    src = str(tmp_path / "topic")
+    _write_topic_files(spark, src, LIVE_JSONL, per_file=3)
+    flat = _flat(src)
+    root = str(tmp_path / "running")
+    stream = read_event_stream(spark, flat, max_files_per_trigger=1)
+    q = counters.run_running_counts(stream, batch["cmap"], "user", root, trigger={"availableNow": True},
+                                    rocksdb_state=True)
+    q.awaitTermination()
+    spark.conf.unset("spark.sql.streaming.stateStore.providerClass")
+    got = {r["user_id"]: tuple(r)[1:] for r in counters.read_running_counts(spark, root, "user").collect()}
+    assert got == {"u1": (2, 0, 0, 2), "u3": (0, 0, 1, 0)}
