@@ -17,6 +17,7 @@ from lambdacart.operators.joins import explode_range
 
 TEXT_FIELDS = ("user_id", "item_id", "category_id", "behavior_type")
 CLEAN_KEY = TEXT_FIELDS + ("behavior_timestamp",)
+CLEAN_COLUMNS = CLEAN_KEY + ("behavior_date",)
 
 # Reasons, in the order they are tested.
 INCOMPLETE = "incomplete"
@@ -97,29 +98,32 @@ def clean_behavior(raw: DataFrame, window: BehaviorWindow = DEFAULT_WINDOW) -> D
 
 
 def grouped_classification(raw: DataFrame, window: BehaviorWindow = DEFAULT_WINDOW) -> DataFrame:
-    """One row per group of equal raw rows with their ``copies``.
+    """One row per group of equal raw rows with their ``copies`` and ``reason``
+    (``kept`` for a valid row).
 
     Valid rows group on the four texts and the epoch value (so ``007`` and ``7``
-    are one row); rejected rows group on their raw text, so that they can be shown
-    exactly as read. This single shuffle feeds the cleaned log, the quality report
-    and the quarantine.
+    are one row) and carry the cleaned log's ``behavior_timestamp``,
+    ``behavior_date`` and ``day``; rejected rows group on their raw text
+    (``raw_ts``), so that they can be shown exactly as read. This single shuffle
+    feeds the cleaned log, the quality report and the quarantine.
     """
     c = classify(raw, window)
     raw_ts = F.when(F.col("reason").isNotNull(), F.col("behavior_timestamp"))
     epoch = F.when(F.col("reason").isNull(), F.col("epoch"))
-    return (c.select(*TEXT_FIELDS, F.col("reason"), epoch.alias("epoch"), raw_ts.alias("raw_ts"))
-            .groupBy("reason", *TEXT_FIELDS, "epoch", "raw_ts")
-            .agg(F.count(F.lit(1)).alias("copies")))
+    groups = (c.select(*TEXT_FIELDS, F.coalesce(F.col("reason"), F.lit(KEPT)).alias("reason"),
+                       epoch.alias("behavior_timestamp"), raw_ts.alias("raw_ts"))
+              .groupBy("reason", *TEXT_FIELDS, "behavior_timestamp", "raw_ts")
+              .agg(F.count(F.lit(1)).alias("copies")))
+    return add_behavior_date(groups).withColumn("day", epoch_day("behavior_timestamp"))
 
 
 def cleaned_from_groups(groups: DataFrame) -> DataFrame:
-    return add_behavior_date(groups.where(F.col("reason").isNull())
-                             .select(*TEXT_FIELDS, F.col("epoch").alias("behavior_timestamp")))
+    return groups.where(F.col("reason") == KEPT).select(*CLEAN_COLUMNS)
 
 
 def quality_from_groups(groups: DataFrame) -> DataFrame:
     """Rows per reason, all five reasons present; they add up to the raw row count."""
-    valid = F.col("reason").isNull()
+    valid = F.col("reason") == KEPT
     counts = groups.agg(
         F.count_if(valid).alias(KEPT),
         F.sum(F.when(valid, F.col("copies") - 1).otherwise(0)).alias(DUPLICATE),
@@ -137,7 +141,7 @@ def quarantine_from_groups(groups: DataFrame, partitions: int | None = None) ->
     Groups are expanded back to one row per copy in bounded chunks, so a row
     repeated billions of times is spread over many tasks.
     """
-    bad = groups.where(F.col("reason").isNotNull())
+    bad = groups.where(F.col("reason") != KEPT)
     return (explode_range(bad, "copies", "_copy", partitions)
             .select(*TEXT_FIELDS, F.col("raw_ts").alias("behavior_timestamp"), "reason"))
 

@@ -20,9 +20,6 @@ from lambdacart.functions.epoch import epoch_day
 from lambdacart.plans.context import Context
 from lambdacart.sources.tables import Warehouse
 
-CLEAN_COLUMNS = ("user_id", "item_id", "category_id", "behavior_type", "behavior_timestamp",
-                 "behavior_date")
-
 # Tables of the batch refresh, in job order.
 REFRESH_TABLES = (
     "user_behavior", "category", "category_id_desc", "category_behavior",
@@ -33,14 +30,19 @@ REFRESH_TABLES = (
 
 def run_ingest(ctx: Context, wh: Warehouse) -> dict[str, DataFrame]:
     """Clean the raw log into ``user_behavior``, with ``ingest_quality`` and
-    ``user_behavior_quarantine`` from the same read."""
+    ``user_behavior_quarantine`` from the same read.
+
+    The grouped rows are written once, partitioned by reason and UTC day; the
+    cleaned log is that table's ``reason=kept`` part (so date filters prune whole
+    day folders), and the report and quarantine read the same table.
+    """
     raw = ctx.raw_behavior
     raw.createOrReplaceTempView("user_behavior_raw")
-    groups = wh.write_table(cleaning.grouped_classification(raw, ctx.window), "ingest_groups")
-    # Partitioned by UTC day, so date filters on the table prune whole folders.
-    by_day = cleaning.cleaned_from_groups(groups).withColumn("day", epoch_day("behavior_timestamp"))
-    cleaned = wh.write_table(by_day, "user_behavior", partition_by=["day"]).select(
-        *CLEAN_COLUMNS)
+    groups = wh.write_table(cleaning.grouped_classification(raw, ctx.window), "user_behavior_groups",
+                            partition_by=["reason", "day"])
+    # A filter on the partition column: only the reason=kept folders are listed.
+    cleaned = cleaning.cleaned_from_groups(groups)
+    cleaned.createOrReplaceTempView("user_behavior")
     quality = wh.write_table(cleaning.quality_from_groups(groups), "ingest_quality")
     quarantine = wh.write_table(cleaning.quarantine_from_groups(groups), "user_behavior_quarantine")
     wh.drop_table("user_behavior_raw")
