@@ -17,6 +17,7 @@ from lambdacart import schemas
 def read_event_stream(spark: SparkSession, source: str, *, topic: str | None = None,
                       bootstrap_servers: str | None = None, fmt: str = "parquet",
                       max_files_per_trigger: int | None = None,
+                      max_offsets_per_trigger: int | None = None,
                       starting_offsets: str = "latest") -> DataFrame:
     """A streaming DataFrame of topic messages with the columns of ``LIVE_MESSAGE``.
 

@@ -5,6 +5,7 @@ import json
 
 from pyspark.sql import functions as F
 
+from lambdacart.functions.messages import encode_message
 from lambdacart.operators import live, serving, submissions
 from lambdacart.schemas import SERVING_CELL
 from tests.fixtures import live_messages
@@ -35,6 +36,8 @@ def test_golden_cells_decode(spark):
 
 
 def test_latest_version_and_bad_values(spark):
+    # Made-up cells: two versions of one cell, a short counter, a text with a
+    # trailing byte, a negative text value, a negative counter and a stray column.
     df = cells(spark, [
         ("user_behavior_count_score", "7", "info:pv", 0, "0000000000000001"),
         ("user_behavior_count_score", "7", "info:pv", 5, "0000000000000002"),
@@ -51,6 +54,7 @@ def test_latest_version_and_bad_values(spark):
 
 
 def test_rows_to_cells_round_trip(spark):
+    # Made-up profile rows: a scored buyer and a user with null scores.
     profile = spark.createDataFrame(
         [("u1", 1, 2, 0, 3, 1, 1, 5, 2, 1, 5, 10), ("u2", 0, 0, 0, 1, None, None, None, None, None, None, None)],
         "user_id string, pv bigint, fav bigint, cart bigint, buy bigint, R int, R_rank int, R_score int, "
@@ -69,6 +73,7 @@ def test_publish_keyed_keeps_other_keys(spark):
 
 
 def test_routes_and_display(spark):
+    # Made-up lookup requests and serving rows.
     req = spark.createDataFrame([(1, "Books", "u1"), (2, "", "u1"), (3, None, ""), (4, "Nope", None)],
                                 "request_id long, category string, user_id string")
     cat_view = spark.createDataFrame([("Books", 5, 0, 1, 2)],
@@ -110,12 +115,13 @@ def test_golden_message(spark):
     rec = spark.createDataFrame([("111", "111", "1000858", True, False, False, False)],
                                 "user_id string, item_id string, category_id string, pv_val boolean, "
                                 "fav_val boolean, cart_val boolean, buy_val boolean")
-    value = rec.select(__import__("lambdacart.functions.messages", fromlist=["x"]).encode_message()).first()[0]
+    value = rec.select(encode_message()).first()[0]
     assert value == ('{"user_id":"111","item_id":"111","category_id":"1000858","pv_val":true,'
                      '"fav_val":false,"cart_val":false,"buy_val":false}')
 
 
 def test_single_key_lookups(spark):
+    # Made-up serving rows.
     view = spark.createDataFrame([("Books", 5, 0, 1, 2), ("Toys", 1, 1, 1, 1)],
                                  "category_desc string, pv bigint, fav bigint, cart bigint, buy bigint")
     assert [tuple(r) for r in serving.lookup_category(view, "Books").collect()] == [("Books", 5, 0, 1, 2)]
