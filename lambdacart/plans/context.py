@@ -16,7 +16,7 @@ from lambdacart.operators import category as cat_ops
 from lambdacart.operators import live as live_ops
 from lambdacart.operators import metrics, scoring
 from lambdacart.operators.joins import broadcast_if_small, fits_broadcast
-from lambdacart.operators.cleaning import clean_behavior
+from lambdacart.operators.cleaning import clean_behavior, cleaned_from_groups
 from lambdacart.sources.tables import read_input
 
 
@@ -29,6 +29,19 @@ class Context:
         if cleaned is not None:
             self.__dict__["cleaned"] = cleaned
 
+    @classmethod
+    def from_warehouse(cls, spark: SparkSession, data_dir: str, warehouse_root: str,
+                       window: BehaviorWindow = DEFAULT_WINDOW) -> "Context":
+        """A context whose cleaned and enriched logs are the tables a batch refresh
+        wrote under ``warehouse_root``, so reports never re-clean the raw files."""
+        ctx = cls(spark, data_dir, window)
+        groups = spark.read.parquet(f"{warehouse_root.rstrip('/')}/user_behavior_groups")
+        ctx.__dict__["cleaned"] = cleaned_from_groups(groups)
+        ctx.__dict__["enriched"] = spark.read.parquet(
+            f"{warehouse_root.rstrip('/')}/category_behavior").drop("day")
+        ctx.__dict__["category_map"] = spark.read.parquet(f"{warehouse_root.rstrip('/')}/category_id_desc")
+        return ctx
+
     def table(self, name: str) -> DataFrame:
         return read_input(self.spark, self.data_dir, name)
 
