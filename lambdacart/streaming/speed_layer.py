@@ -3,10 +3,10 @@
 Each micro-batch (``foreachBatch``) lands its new messages in the archive, parses
 and resolves them against the batch category map, and writes the counter
 increments of the applied events as that batch's delta. Landing is an anti-join
-against the messages already archived by earlier batches, restricted to the
-offset range of the batch's topic partitions (pushed down to the Parquet scan),
-so a replayed offset never counts twice and the check reads only the files that
-can hold those offsets.
+against the messages already archived by earlier batches, read only from the
+archive folders of the batch's (partition, offset bucket) pairs and filtered to
+its offset range, so a replayed offset never counts twice and the check reads
+only the files that can hold those offsets.
 """
 
 from __future__ import annotations
@@ -33,47 +33,75 @@ log = logging.getLogger(__name__)
 
 ARCHIVE_COLUMNS = ("topic_partition", "msg_offset", "msg_time", "msg_key", "value")
 
-# Archived messages with the batch that landed them (a folder partition column).
-ARCHIVE_SCHEMA = T.StructType(LIVE_MESSAGE.fields + [T.StructField("batch_id", T.LongType())])
+# Offsets per archive bucket folder. A batch's duplicate check reads only the
+# folders of the (partition, bucket) pairs its offsets fall in, so its cost does
+# not grow with the age of the stream.
+OFFSET_BUCKET = 1_000_000
 
+# Archived messages with their folder partition columns.
+ARCHIVE_SCHEMA = T.StructType(LIVE_MESSAGE.fields + [T.StructField("bucket", T.LongType()),
+                                                     T.StructField("batch_id", T.LongType())])
 
-def _offset_ranges(batch: DataFrame) -> list[tuple[int, int, int]]:
-    """(partition, lowest offset, highest offset) of a batch: one row per topic
-    partition, so a handful of rows whatever the batch size."""
-    rows = batch.groupBy("topic_partition").agg(F.min("msg_offset").alias("lo"),
-                                                F.max("msg_offset").alias("hi")).collect()
-    return [(r["topic_partition"], r["lo"], r["hi"]) for r in rows]
+
+def _bucket(offset: F.Column) -> F.Column:
+    return F.floor(offset / F.lit(OFFSET_BUCKET)).cast("long")
+
+
+def _offset_ranges(batch: DataFrame) -> list[tuple[int, int, int, int]]:
+    """(partition, bucket, lowest offset, highest offset) of a batch's messages:
+    a handful of rows per topic partition, whatever the batch size."""
+    rows = (batch.groupBy("topic_partition", _bucket(F.col("msg_offset")).alias("bucket"))
+            .agg(F.min("msg_offset").alias("lo"), F.max("msg_offset").alias("hi")).collect())
+    return [(r["topic_partition"], r["bucket"], r["lo"], r["hi"]) for r in rows]
+
+
+def _archived_keys(spark: SparkSession, store: LiveStore, batch_id: int,
+                   ranges: list[tuple[int, int, int, int]]) -> DataFrame | None:
+    """Keys archived by batches before ``batch_id`` in the given offset ranges.
+
+    Each (partition, bucket) folder is read on its own, with the offset range as a
+    filter that Parquet statistics apply; folders that do not exist yet are
+    skipped.
+    """
+    parts = []
+    for p, bucket, lo, hi in ranges:
+        path = f"{store.archive}/topic_partition={p}/bucket={bucket}"
+        try:
+            df = spark.read.schema(ARCHIVE_SCHEMA).option("basePath", store.archive).parquet(path)
+        except AnalysisException:
+            continue
+        parts.append(df.where((F.col("batch_id") < batch_id) & F.col("msg_offset").between(lo, hi))
+                     .select(*MESSAGE_KEY))
+    if not parts:
+        return None
+    seen = parts[0]
+    for part in parts[1:]:
+        seen = seen.unionByName(part)
+    return seen
 
 
 def land_messages(batch: DataFrame, batch_id: int, store: LiveStore) -> DataFrame:
-    """Write the batch's messages not archived by any earlier batch to
-    ``archive/batch_id=N`` and return them read back from there.
+    """Archive the batch's messages that no earlier batch archived, under
+    ``archive/topic_partition=P/bucket=K/batch_id=N``, and return them (cached;
+    the caller unpersists).
 
-    Rewriting batch N (a replay) excludes batch N's own earlier attempt from the
-    check, so the result is the same every time.
+    The write replaces only this batch's folders (dynamic partition overwrite),
+    and the check ignores batch N's own earlier attempt, so replaying batch N
+    gives the same result every time.
     """
     spark = batch.sparkSession
     unique = dedupe_messages(batch.select(*ARCHIVE_COLUMNS))
     ranges = _offset_ranges(unique)
     fresh = unique
-    if ranges:
-        try:
-            prior = (spark.read.schema(ARCHIVE_SCHEMA).parquet(store.archive)
-                     .where(F.col("batch_id") < batch_id))
-        except AnalysisException:
-            prior = None
-        if prior is not None:
-            in_range = F.lit(False)
-            for p, lo, hi in ranges:
-                in_range = in_range | ((F.col("topic_partition") == p)
-                                       & F.col("msg_offset").between(lo, hi))
-            seen = prior.where(in_range).select(*MESSAGE_KEY)
-            fresh = unique.join(seen, list(MESSAGE_KEY), "left_anti")
-    path = store.batch_path("archive", batch_id)
-    (fresh.repartition("topic_partition").sortWithinPartitions(*MESSAGE_KEY)
-     .write.mode("overwrite").partitionBy("topic_partition").parquet(path))
-    # Declared schema: a batch of replays only writes no files at all.
-    return spark.read.schema(LIVE_MESSAGE).parquet(path).select(*ARCHIVE_COLUMNS)
+    seen = _archived_keys(spark, store, batch_id, ranges) if ranges else None
+    if seen is not None:
+        fresh = unique.join(seen, list(MESSAGE_KEY), "left_anti")
+    fresh = fresh.persist()
+    (fresh.withColumn("bucket", _bucket(F.col("msg_offset"))).withColumn("batch_id", F.lit(batch_id).cast("long"))
+     .repartition("topic_partition", "bucket").sortWithinPartitions(*MESSAGE_KEY)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("topic_partition", "bucket", "batch_id").parquet(store.archive))
+    return fresh
 
 
 def process_batch(batch: DataFrame, batch_id: int, store: LiveStore, cmap_side: DataFrame) -> None:
@@ -83,6 +111,7 @@ def process_batch(batch: DataFrame, batch_id: int, store: LiveStore, cmap_side:
     batch = batch.persist()
     landed = land_messages(batch, batch_id, store)
     outcomes = event_status(resolve_category(parse_events(landed), cmap_side)).persist()
+    landed.unpersist()
     try:
         applied = outcomes.where(F.col("outcome") == APPLIED)
         event_deltas(applied).write.mode("overwrite").parquet(store.batch_path("deltas", batch_id))
@@ -132,6 +161,7 @@ def run_archive(messages: DataFrame, store: LiveStore, *, trigger: dict | None =
         batch = batch.persist()
         landed = land_messages(batch, batch_id, store)
         n = landed.count()
+        landed.unpersist()
         batch.unpersist()
         (batch.sparkSession.createDataFrame([(batch_id, n)], "batch_id long, messages long")
          .write.mode("overwrite").parquet(store.batch_path("finished", batch_id)))

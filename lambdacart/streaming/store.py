@@ -3,7 +3,8 @@
 Layout under one root:
 
 * ``checkpoint/`` - Spark's streaming checkpoint (offsets and commits).
-* ``archive/batch_id=N/topic_partition=P/`` - every message landed once.
+* ``archive/topic_partition=P/bucket=K/batch_id=N/`` - every message landed once,
+  K being the offset divided by a million.
 * ``deltas/batch_id=N/`` - counter increments per (scope, key) of batch N.
 * ``rejects/batch_id=N/`` - rejected and unknown-category messages with a reason.
 * ``hourly/batch_id=N/`` - applied increments per hour of broker time in batch N.
@@ -103,20 +104,20 @@ def latest_snapshot(spark: SparkSession, store: LiveStore) -> tuple[DataFrame |
 
 def finished_deltas(spark: SparkSession, store: LiveStore, after: int = -1,
                     through: int | None = None) -> DataFrame:
-    """Delta rows of finished batches with ``after < batch_id <= through``.
-
-    The batch-id filter prunes delta folders by partition; the marker table has
-    one row per batch, and is broadcast only after measuring it.
-    """
-    deltas = _read_or_none(spark, store.deltas)
+    """Delta rows of finished batches with ``after < batch_id <= through``."""
     done = finished_batches(spark, store)
-    if deltas is None or done is None:
+    if done is None:
         return spark.createDataFrame([], DELTA_SCHEMA)
     in_range = F.col("batch_id") > after
     if through is not None:
         in_range = in_range & (F.col("batch_id") <= through)
-    ids = broadcast_if_small(done.where(in_range).select("batch_id").distinct(), label="finished batches")
-    return deltas.where(in_range).join(ids, "batch_id", "left_semi").drop("batch_id")
+    # Batch ids since the last compaction, a bounded list; their folders are named
+    # explicitly, so older delta folders are never listed.
+    ids = sorted(r["batch_id"] for r in done.where(in_range).select("batch_id").distinct().collect())
+    if not ids:
+        return spark.createDataFrame([], DELTA_SCHEMA)
+    paths = [store.batch_path("deltas", i) for i in ids]
+    return spark.read.schema(DELTA_SCHEMA).parquet(*paths)
 
 
 def live_hourly_totals(spark: SparkSession, store: LiveStore) -> DataFrame:
