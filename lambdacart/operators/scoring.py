@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lambdacart.config import DEFAULT_WINDOW, BehaviorWindow
-from lambdacart.functions.behavior import is_behavior
+from lambdacart.functions.behavior import behavior_counts, is_behavior
 from lambdacart.functions.epoch import days_since, epoch_day
 from lambdacart.functions.scores import quintile_score, rank_to_score
-from lambdacart.schemas import COUNTERS, SCORE_COLUMNS
+from lambdacart.schemas import COUNTERS, SCORE_COLUMNS, SCORE_TYPES
 
 
 def recency_frequency(enriched: DataFrame, window: BehaviorWindow = DEFAULT_WINDOW) -> DataFrame:
@@ -50,12 +50,50 @@ def rf_ranks(rf: DataFrame) -> DataFrame:
     return ranked.select("user_id", "R", "R_rank", "F", "F_rank")
 
 
+def add_rf_scores(buyers: DataFrame) -> DataFrame:
+    """``buyers`` (with R and F) plus ranks and scores; other columns are kept."""
+    ranked = dense_rank_of(dense_rank_of(buyers, "R"), "F", descending=True)
+    scored = ranked.withColumns({"R_score": rank_to_score("R_rank"), "F_score": rank_to_score("F_rank")})
+    return scored.withColumn("score", (F.col("R_score") + F.col("F_score")).cast("int"))
+
+
 def rf_scores(rf: DataFrame) -> DataFrame:
     """The score table: ranks 1 to 5 score 5 to 1, others 0; score is their sum."""
-    ranked = rf_ranks(rf)
-    scored = ranked.withColumns({"R_score": rank_to_score("R_rank"), "F_score": rank_to_score("F_rank")})
-    return scored.withColumn("score", (F.col("R_score") + F.col("F_score")).cast("int")).select(
-        "user_id", *SCORE_COLUMNS)
+    return add_rf_scores(rf).select("user_id", *SCORE_COLUMNS)
+
+
+def user_summary(cleaned: DataFrame, cmap_side: DataFrame, window: BehaviorWindow = DEFAULT_WINDOW) -> DataFrame:
+    """Per user of the cleaned log, in one aggregation: the four counters over all
+    rows, and R and F over the buys whose category is known (null for users
+    without such a buy).
+
+    The log is left-joined to the category map (broadcast when the caller
+    measured it small), so the counters still see rows of unknown categories
+    while R and F see only enriched buys; counters and scores then come from the
+    same per-user rows, and no join of two per-user tables is needed.
+    """
+    joined = cleaned.join(cmap_side.select("category_id", "category_desc"), "category_id", "left")
+    known_buy = is_behavior("buy") & F.col("category_desc").isNotNull()
+    per_user = joined.groupBy("user_id").agg(
+        *behavior_counts(),
+        F.count_if(known_buy).alias("_f"),
+        F.max(F.when(known_buy, F.col("behavior_timestamp"))).alias("_last"))
+    is_buyer = F.col("_f") > 0
+    r = days_since(epoch_day("_last"), window.as_of).cast("int")
+    return per_user.select("user_id", *COUNTERS, F.when(is_buyer, r).alias("R"),
+                           F.when(is_buyer, F.col("_f")).alias("F"))
+
+
+def profile_from_summary(summary: DataFrame, how: str = "inner") -> DataFrame:
+    """The user profile from ``user_summary``: buyers with their counters and
+    scores; with ``how='left'`` also every other user, with null scores. Ranks
+    are over buyers only."""
+    buyers = add_rf_scores(summary.where(F.col("F").isNotNull())).select("user_id", *COUNTERS, *SCORE_COLUMNS)
+    if how == "inner":
+        return buyers
+    others = summary.where(F.col("F").isNull()).select(
+        "user_id", *COUNTERS, *[F.lit(None).cast(SCORE_TYPES[c]).alias(c) for c in SCORE_COLUMNS])
+    return buyers.unionByName(others)
 
 
 def _ahead_counts(rf: DataFrame, col: str, descending: bool, name: str) -> DataFrame:

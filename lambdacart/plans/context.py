@@ -87,9 +87,20 @@ class Context:
     def scores(self) -> DataFrame:
         return scoring.rf_scores(self.recency_frequency)
 
+    @cached_property
+    def user_summary(self) -> DataFrame:
+        side = broadcast_if_small(self.category_map, label="category map",
+                                  decision=self.broadcast_category_map)
+        return scoring.user_summary(self.cleaned, side, self.window)
+
     @cached_property
     def profile(self) -> DataFrame:
-        return scoring.user_profile(self.user_counts, self.scores, "inner")
+        """Buyers' counters and scores, from the one-pass per-user summary."""
+        return scoring.profile_from_summary(self.user_summary, "inner")
+
+    @cached_property
+    def profile_all(self) -> DataFrame:
+        return scoring.profile_from_summary(self.user_summary, "left")
 
     # Live side, evaluated in batch over the topic table.
 

@@ -130,8 +130,7 @@ def build_user_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_user_profile_all(spark: SparkSession, data_dir: str) -> DataFrame:
-    ctx = _ctx(spark, data_dir)
-    return scoring.user_profile(ctx.user_counts, ctx.scores, "left")
+    return _ctx(spark, data_dir).profile_all
 
 
 def batch_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
