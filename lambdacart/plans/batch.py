@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 
 from lambdacart.operators import category as cat_ops
 from lambdacart.operators import cleaning, metrics, scoring
+from lambdacart.operators.joins import broadcast_if_small
 from lambdacart.operators.serving import publish_keyed
 from lambdacart.operators.topk import order_by_buys
 from lambdacart.functions.epoch import epoch_day
 from lambdacart.plans.context import Context
+from lambdacart.schemas import COUNTERS
 from lambdacart.sources.tables import Warehouse
 
 # Tables of the batch refresh, in job order.
@@ -95,11 +97,15 @@ def batch_refresh(ctx: Context, wh: Warehouse, serving_root: str | None = None)
         "category_behavior", partition_by=["day"]).drop("day")
     cat_sum = wh.write_table(order_by_buys(metrics.category_behavior_counts(enriched), "category_desc"),
                              "category_behavior_sum")
-    user_counts = wh.write_table(order_by_buys(metrics.user_behavior_counts(cleaned), "user_id"),
+    # One aggregation per user gives the counters and R/F; the three user tables
+    # are cut from its written rows, so no two per-user tables are ever joined.
+    summary = wh.write_table(scoring.user_summary(cleaned, broadcast_if_small(cmap, label="category map"),
+                                                  ctx.window), "user_summary")
+    user_counts = wh.write_table(order_by_buys(summary.select("user_id", *COUNTERS), "user_id"),
                                  "user_behavior_count")
-    scores = wh.write_table(scoring.rf_scores(scoring.recency_frequency(enriched, ctx.window)),
+    scores = wh.write_table(scoring.rf_scores(summary.where(F.col("F").isNotNull()).select("user_id", "R", "F")),
                             "user_score_merge")
-    profile = wh.write_table(scoring.user_profile(user_counts, scores), "user_behavior_count_score",
+    profile = wh.write_table(scoring.profile_from_summary(summary), "user_behavior_count_score",
                              sort_by=["user_id"])
     publish_snapshot(spark, cat_sum, "category_desc", f"{serving_root}/category_behavior_sum")
     publish_snapshot(spark, user_counts, "user_id", f"{serving_root}/user_behavior_count")

@@ -17,6 +17,10 @@ def test_batch_refresh_then_reports_from_the_warehouse(spark, tmp_path):
     b = sorted(map(tuple, metrics.category_behavior_counts(from_raw.enriched).collect()))
     assert a == b and a
     assert from_wh.cleaned.count() == from_raw.cleaned.count()
+    for table, expected in (("user_behavior_count_score", from_raw.profile), ("user_score_merge", from_raw.scores),
+                            ("user_behavior_count", from_raw.user_counts)):
+        written = spark.read.parquet(f"{wh}/{table}")
+        assert sorted(map(tuple, written.collect())) == sorted(map(tuple, expected.collect())), table
 
 
 def test_speed_layer_and_compact_commands(spark, tmp_path):
