@@ -237,3 +237,17 @@ def test_running_user_counters_on_rocksdb_state(spark, batch, tmp_path):
     spark.conf.unset("spark.sql.streaming.stateStore.providerClass")
     got = {r["user_id"]: tuple(r)[1:] for r in counters.read_running_counts(spark, root, "user").collect()}
     assert got == {"u1": (2, 0, 0, 2), "u3": (0, 0, 1, 0)}
+
+
+def test_speed_layer_on_its_two_second_trigger(spark, batch, tmp_path):
+    src = str(tmp_path / "topic")
+    _write_topic_files(spark, src, LIVE_JSONL, per_file=3)
+    flat = _flat(src)
+    store = LiveStore(str(tmp_path / "store"))
+    stream = read_event_stream(spark, flat, max_files_per_trigger=1)
+    q = speed_layer.run_speed_layer(stream, batch["cmap"], store)
+    try:
+        q.processAllAvailable()
+    finally:
+        q.stop()
+    assert _totals(spark, store) == EXPECTED
