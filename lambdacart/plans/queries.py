@@ -19,7 +19,7 @@ from lambdacart.operators import metrics, scoring, segments, serving, submission
 from lambdacart.plans import batch
 from lambdacart.plans.context import Context
 from lambdacart.schemas import COUNTERS, SCORE_COLUMNS
-from lambdacart.sources.tables import Warehouse, read_input
+from lambdacart.sources.tables import Warehouse
 from lambdacart.sources.topic import read_event_stream, write_events
 from lambdacart.streaming import counters, speed_layer
 from lambdacart.streaming.store import LiveStore, live_hourly_totals, live_totals
@@ -282,7 +282,7 @@ def approx_top_items(spark: SparkSession, data_dir: str) -> DataFrame:
 # Serving store cells and snapshots.
 
 def decode_serving_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    return serving.cells_to_rows(read_input(spark, data_dir, "serving_cells"))
+    return serving.cells_to_rows(_ctx(spark, data_dir).table("serving_cells"))
 
 
 def export_serving_cells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -314,13 +314,13 @@ def upsert_user_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 # Web form submissions.
 
 def normalize_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sub_ops.normalize_submissions(read_input(spark, data_dir, "submissions"))
+    return sub_ops.normalize_submissions(_ctx(spark, data_dir).table("submissions"))
 
 
 def publish_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid submissions as topic messages; written to a folder of text files (the
     offline topic) and returned with their submission ids."""
-    records = sub_ops.normalize_submissions(read_input(spark, data_dir, "submissions"))
+    records = sub_ops.normalize_submissions(_ctx(spark, data_dir).table("submissions"))
     messages = sub_ops.encode_events(records)
     wh = _warehouse(spark, "topic")
     written = wh.write_table(messages, "submission_messages")
