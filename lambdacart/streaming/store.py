@@ -25,7 +25,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
-from lambdacart.operators.joins import broadcast_if_small
 from lambdacart.operators.live import sum_deltas
 from lambdacart.schemas import COUNTERS
 
@@ -121,13 +120,16 @@ def finished_deltas(spark: SparkSession, store: LiveStore, after: int = -1,
 
 
 def live_hourly_totals(spark: SparkSession, store: LiveStore) -> DataFrame:
-    """Applied increments per broker-time hour over all finished batches."""
-    hourly = _read_or_none(spark, f"{store.root.rstrip('/')}/hourly")
+    """Applied increments per broker-time hour over all finished batches, read
+    from their folders by name."""
+    empty = "window_start timestamp, pv long, fav long, cart long, buy long"
     done = finished_batches(spark, store)
-    if hourly is None or done is None:
-        return spark.createDataFrame([], "window_start timestamp, pv long, fav long, cart long, buy long")
-    ids = broadcast_if_small(done.select("batch_id").distinct(), label="finished batches")
-    rows = hourly.join(ids, "batch_id", "left_semi")
+    if done is None:
+        return spark.createDataFrame([], empty)
+    ids = sorted(r["batch_id"] for r in done.select("batch_id").distinct().collect())
+    if not ids:
+        return spark.createDataFrame([], empty)
+    rows = spark.read.schema(empty).parquet(*[store.batch_path("hourly", i) for i in ids])
     return rows.groupBy("window_start").agg(*[F.sum(c).cast("bigint").alias(c) for c in COUNTERS])
 
 
