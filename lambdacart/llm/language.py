@@ -3,7 +3,7 @@
 A text is compressed once with each language's dictionary, which is raw text of that
 language. The dictionary with the most in common with the text makes it smallest. Texts
 are cut into blocks, each compressed on its own, so that a long text keeps leaning on the
-dictionary and not on itself.
+dictionary and not on itself. A-Z count as lower case.
 """
 
 from __future__ import annotations
@@ -19,12 +19,14 @@ from pyspark.sql import functions as F
 
 UNKNOWN = "und"
 BLOCK_BYTES = 4096
-LEVEL = 1
+# Matches of four bytes count, as words of a language share no longer ones.
+SETTINGS = dict(window_log=18, hash_log=17, chain_log=17, search_log=3, min_match=4,
+                strategy=zstandard.STRATEGY_GREEDY, write_content_size=False)
 
-# Bounds of the sample behind the dictionaries: documents per language, bytes of each, and of all.
-SAMPLE_DOCUMENTS = 200
-SAMPLE_BYTES = 2048
-DICTIONARY_BYTES = 1 << 16
+# Bounds of the sample behind the dictionaries: documents per language, characters of each, and bytes of all.
+SAMPLE_DOCUMENTS = 400
+SAMPLE_CHARS = 2048
+DICTIONARY_BYTES = 1 << 18
 
 # How many bits of evidence one bit of difference in size counts for, in the confidence.
 EVIDENCE = 0.05
@@ -40,16 +42,16 @@ def fit_dictionaries(labelled: DataFrame) -> dict[str, bytes]:
     """Raw text for each value of ``lang``, from (text, lang) rows where both are known.
 
     A language gives at most SAMPLE_DOCUMENTS documents, chosen by a hash of the text,
-    and SAMPLE_BYTES characters of each.
+    and SAMPLE_CHARS characters of each.
     """
     mark = F.xxhash64("text")
     known = labelled.where("lang is not null and length(trim(text)) > 0").select(
-        "lang", F.substring("text", 1, SAMPLE_BYTES).alias("text"), mark.alias("mark"))
+        "lang", F.substring("text", 1, SAMPLE_CHARS).alias("text"), mark.alias("mark"))
     first = Window.partitionBy("lang").orderBy("mark", "text")
     picked = known.withColumn("rank", F.row_number().over(first)).where(F.col("rank") <= SAMPLE_DOCUMENTS)
     samples: dict[str, list[bytes]] = {}
     for row in picked.orderBy("lang", "rank").collect():
-        samples.setdefault(row.lang, []).append(row.text.encode())
+        samples.setdefault(row.lang, []).append(row.text.encode().lower())
     return {lang: b"\n".join(texts)[:DICTIONARY_BYTES] for lang, texts in samples.items()}
 
 
@@ -67,11 +69,11 @@ def identify_language(docs: DataFrame, dictionaries: dict[str, bytes], min_margi
         raise ValueError("no labelled text to build language dictionaries from")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        packers = []
+        packers, settings = [], zstandard.ZstdCompressionParameters(**SETTINGS)
         for name in names:
             data = zstandard.ZstdCompressionDict(dictionaries[name], dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-            data.precompute_compress(level=LEVEL)
-            packers.append(zstandard.ZstdCompressor(dict_data=data, write_content_size=False).compress)
+            data.precompute_compress(compression_params=settings)
+            packers.append(zstandard.ZstdCompressor(dict_data=data, compression_params=settings).compress)
         for batch in batches:
             found = []
             for value in batch.column("text").cast(pa.large_binary()):
@@ -79,6 +81,7 @@ def identify_language(docs: DataFrame, dictionaries: dict[str, bytes], min_margi
                 if text is None or not has_letter(text):
                     found.append((UNKNOWN, UNKNOWN, 0.0, 0.0))
                     continue
+                text = text.lower()
                 blocks = [text[i:i + BLOCK_BYTES] for i in range(0, len(text), BLOCK_BYTES)]
                 sizes = np.array([sum(len(pack(block)) for block in blocks) for pack in packers], dtype=float)
                 best = int(sizes.argmin())
