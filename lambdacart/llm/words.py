@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 
 # Bytes of text that are worked on at once; a longer text is worked on alone.
-CHUNK_BYTES = 1 << 21
+CHUNK_BYTES = 1 << 20
 
 SEPARATORS = np.zeros(256, dtype=bool)
 SEPARATORS[[0x20, *range(0x09, 0x0E)]] = True
