@@ -1,85 +1,80 @@
 """Text fingerprints by consistent weighted sampling.
 
-A text is a bag of words weighted by their counts. For each of SAMPLES independent
-samples, a word of weight w draws r and c from the Gamma(2, 1) distribution and b from 0
-to 1, all fixed by the word and the sample. It takes the step t = floor(ln w / r + b) and
-gets the rank ln c - r (t - b + 1). The word of the least rank is sampled, and the
-fingerprint notes a 16-bit code of the word and its step. Two texts agree in a sample with
-a probability equal to the sum of the lesser weights over the sum of the greater ones.
+A text is a bag of words weighted by their counts. In a sample, a word of weight w draws r
+and c from the Gamma(2, 1) distribution and b from 0 to 1, all fixed by the word and the
+sample. It takes the step t = floor(ln w / r + b) and gets the rank ln c - r (t - b + 1).
+The word of the least rank is sampled, and the fingerprint notes a code of the word and
+its step. Two texts agree in a sample with a probability equal to the sum of the lesser
+weights over the sum of the greater ones.
 
-Everything is built from SQL functions. Gamma values come from a table of quantiles, which
-hash bits index.
+Words are dealt to GROUPS groups by hash, and each group is sampled PER_GROUP times, so a
+word costs PER_GROUP draws and not one for every code. Everything is built from SQL
+functions.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SAMPLES = 64
-PER_GROUP = 16  # samples that one row of the aggregation works out
-QUANTILE_BITS = 10
+GROUPS = 8
+PER_GROUP = 8
 CODE_DIGITS = 4
-NO_WORDS = "0" * CODE_DIGITS * SAMPLES
-
+NO_WORD = "0" * CODE_DIGITS
+WHITE_SPACE = " \t\n\x0b\f\r"
 
-def gamma_quantiles(n: int) -> list[float]:
-    """Gamma(2, 1) at the middles of ``n`` equally likely ranges, by bisection of its
-    distribution function 1 - (1 + x) exp(-x)."""
-    found = []
-    for i in range(n):
-        low, high = 0.0, 64.0
-        for _ in range(60):
-            x = (low + high) / 2
-            low, high = (x, high) if -math.expm1(-x) - x * math.exp(-x) < (i + 0.5) / n else (low, x)
-        found.append(low)
-    return found
 
+def _ranked(words: DataFrame, keep: list[str]) -> DataFrame:
+    """``keep``, ``place`` in the fingerprint and ``ranked`` for each word and sample: the
+    word's rank, and in the last 16 bits its code."""
+    def uniform(shift: int) -> Column:  # 13 bits of the hash, never 0
+        return (F.shiftrightunsigned("h", shift).bitwiseAND(8191) + 0.5) / 8192.0
 
-def _sample(quantiles: Column, logs: Column, number: int) -> Column:
-    """Rank and code of one word in one sample as one number, the rank in the upper bits."""
-    h = F.xxhash64("word", "group", F.lit(number))
-    bits = (1 << QUANTILE_BITS) - 1
-    r = F.get(quantiles, h.bitwiseAND(bits).cast("int"))
-    log_c = F.get(logs, F.shiftright(h, QUANTILE_BITS).bitwiseAND(bits).cast("int"))
-    b = F.shiftrightunsigned(h, 2 * QUANTILE_BITS).cast("double") / float(1 << 64 - 2 * QUANTILE_BITS)
-    step = F.floor(F.col("log_weight") / r + b)
-    rank = log_c - r * (step - b + 1)
+    # A row for each sample, and a projection for each step: short code that the JVM compiles.
+    samples = words.select(*keep, "word", "log_weight", F.explode(F.array(*map(F.lit, range(PER_GROUP)))).alias("sample"))
+    drawn = samples.select(*keep, "log_weight", F.xxhash64("word", "sample").alias("h"),
+                           (F.pmod("word", F.lit(GROUPS)) * PER_GROUP + F.col("sample")).cast("int").alias("place"))
+    drawn = drawn.select("*", (-F.ln(uniform(0) * uniform(13))).alias("r"),
+                         (F.shiftrightunsigned("h", 52) / 4096.0).alias("b"))
+    # A word that occurs once has log weight 0, and so step 0.
+    drawn = drawn.select("*", F.when(F.col("log_weight") == 0, F.lit(0).cast("long")).otherwise(
+        F.floor(F.col("log_weight") / F.col("r") + F.col("b"))).alias("t"))
+    rank = F.ln(-F.ln(uniform(26) * uniform(39))) - F.col("r") * (F.col("t") - F.col("b") + 1)
+    code = (F.col("h").bitwiseAND(0xFFFF) + F.col("t") * 40503).bitwiseAND(0xFFFF).bitwiseOR(1)
     # Ranks lie between -100 and 10, as r (t - b + 1) is at most ln w + r.
-    code = F.pmod(F.hash("word", step, F.lit(number)), F.lit(0xFFFF)) + 1
-    return F.shiftleft(((rank + 128) * (1 << 22)).cast("long"), 16).bitwiseOR(code.cast("long"))
+    return drawn.select(*keep, "place", F.shiftleft(((rank + 128) * (1 << 22)).cast("long"), 16).bitwiseOR(code)
+                        .alias("ranked"))
 
 
 def fingerprints(texts: DataFrame, key: list[str]) -> DataFrame:
     """(*``key``, name, fingerprint) for rows of the ``key`` columns and a map ``texts`` of names to texts.
 
-    Each row's key must be its own. The fingerprint is a string of SAMPLES hexadecimal codes; of a
-    null text or one without words, all zeros. If the rows are already partitioned by
-    one of the ``key`` columns, nothing is shuffled.
+    Each row's key must be its own. The fingerprint is a string of GROUPS * PER_GROUP
+    hexadecimal codes, zeros for a group without words. A null text and one without words
+    count as one empty word. If the rows are already partitioned by one of the ``key``
+    columns, nothing is shuffled.
     """
-    quantiles = gamma_quantiles(1 << QUANTILE_BITS)
-    table, logs = (F.array(*(F.lit(x) for x in xs)) for xs in (quantiles, [math.log(x) for x in quantiles]))
+    keep = [*key, "name"]
     named = texts.select(*key, F.explode("texts").alias("name", "text"))
-    words = named.select(*key, "name", F.explode(F.split(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+")).alias("word"))
-    # An empty word stands for the text itself, so that none is lost; it is never sampled.
-    weights = words.select(*key, "name", F.when(F.col("word") != "", F.xxhash64("word")).alias("word")).groupBy(
-        *key, "name", "word").agg(F.log(F.count(F.lit(1)).cast("double")).alias("log_weight"))
-    groups = weights.select("*", F.explode(F.array(*(F.lit(i) for i in range(SAMPLES // PER_GROUP)))).alias("group"))
-    least = groups.groupBy(*key, "name", "group").agg(*(
-        F.min(F.when(F.col("word").isNotNull(), _sample(table, logs, i))).alias(f"s{i}") for i in range(PER_GROUP)))
-    codes = F.concat(*(F.lpad(F.lower(F.hex(F.coalesce(F.col(f"s{i}"), F.lit(0)).bitwiseAND(0xFFFF))), CODE_DIGITS, "0")
-                       for i in range(PER_GROUP)))
-    parts = least.select(*key, "name", F.struct("group", codes.alias("codes")).alias("part")).groupBy(*key, "name").agg(
-        F.array_sort(F.collect_list("part")).alias("parts"))
-    return parts.select(*key, "name", F.array_join(F.col("parts.codes"), "").alias("fingerprint"))
+    bare = F.btrim(F.coalesce("text", F.lit("")), F.lit(WHITE_SPACE))
+    words = named.select(*keep, F.explode(F.split(bare, r"[\x20\x09-\x0D]+")).alias("word"))
+    weights = words.groupBy(*keep, F.xxhash64("word").alias("word")).agg(
+        F.ln(F.count(F.lit(1)).cast("double")).alias("log_weight"))
+    least = _ranked(weights, keep).groupBy(*keep, "place").agg(F.min("ranked").alias("ranked"))
+    code = F.lpad(F.lower(F.hex(F.col("ranked").bitwiseAND(0xFFFF))), CODE_DIGITS, "0")
+    codes = least.select(*keep, F.struct("place", code.alias("code")).alias("entry")).groupBy(*keep).agg(
+        F.map_from_entries(F.collect_list("entry")).alias("codes"))
+    places = F.sequence(F.lit(0), F.lit(GROUPS * PER_GROUP - 1))
+    return codes.select(*keep, F.array_join(F.transform(
+        places, lambda i: F.coalesce(F.try_element_at("codes", i), F.lit(NO_WORD))), "").alias("fingerprint"))
 
 
 def likeness(a: str, b: str) -> Column:
-    """Share of samples in which two fingerprints agree: an estimate of the texts' weighted
-    Jaccard similarity. Two texts without words are alike."""
+    """Share of samples in which two fingerprints agree, of those where either has a word: an
+    estimate of the texts' weighted Jaccard similarity."""
     def code(fingerprint: str, i: Column) -> Column:
         return F.substring(F.col(fingerprint), i * CODE_DIGITS + 1, F.lit(CODE_DIGITS))
-    same = F.filter(F.sequence(F.lit(0), F.lit(SAMPLES - 1)), lambda i: code(a, i) == code(b, i))
-    return F.size(same) / F.lit(float(SAMPLES))
+    places = F.sequence(F.lit(0), F.lit(GROUPS * PER_GROUP - 1))
+    same = F.size(F.filter(places, lambda i: (code(a, i) == code(b, i)) & (code(a, i) != NO_WORD)))
+    used = F.size(F.filter(places, lambda i: (code(a, i) != NO_WORD) | (code(b, i) != NO_WORD)))
+    return same / used.cast("double")

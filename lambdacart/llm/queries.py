@@ -99,13 +99,14 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprints of every document and of an edited copy, and how alike they are to each
     other and to the next document's."""
     texts = edited_and_next(documents(spark, folder))
-    facts = F.struct("doc_id", "next_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"))
-    made = fingerprints.fingerprints(texts.select("doc_id", facts.alias("facts"), F.create_map(
-        F.lit("text"), "text", F.lit("edited"), "edited").alias("texts")), ["doc_id", "facts"])
-    both = stored(made.groupBy("doc_id", "facts").agg(
+    key = ["doc_id", "next_id"]
+    made = fingerprints.fingerprints(texts.select(*key, F.create_map(
+        F.lit("text"), "text", F.lit("edited"), "edited").alias("texts")), key)
+    pairs = made.groupBy(*key).agg(
         F.max(F.when(F.col("name") == "text", F.col("fingerprint"))).alias("fingerprint"),
-        F.max(F.when(F.col("name") == "edited", F.col("fingerprint"))).alias("edited_fingerprint")
-    ).select("facts.*", "fingerprint", "edited_fingerprint"), "fingerprints")
+        F.max(F.when(F.col("name") == "edited", F.col("fingerprint"))).alias("edited_fingerprint"))
+    facts = texts.select(*key, "n_chars", F.sha2("edited", 256).alias("edited_sha256"))
+    both = stored(facts.join(pairs, key), "fingerprints")
     following = both.select(F.col("doc_id").alias("next_id"), F.col("fingerprint").alias("next_fingerprint"))
     return both.join(following, "next_id").select(
         "doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
