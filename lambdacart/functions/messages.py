@@ -27,6 +27,14 @@ def _field_type(v: Column, name: str) -> Column:
     return F.schema_of_variant(_field(v, name))
 
 
+def _number_as_written(value: Column, v: Column, name: str) -> Column:
+    """The digits of a number field as they stand in the message; the parsed number's text
+    where the first such field of the message is another one, inside a nested object."""
+    token = F.regexp_extract(value, rf'"{name}"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
+    same = token.try_cast("double") == F.try_variant_get(v, f"$.{name}", "double")
+    return F.when(F.coalesce(same, F.lit(False)), token).otherwise(F.try_variant_get(v, f"$.{name}", "string"))
+
+
 def parse_message(value: Column | str) -> Column:
     """A struct of the seven record fields plus ``ok``.
 
@@ -38,6 +46,9 @@ def parse_message(value: Column | str) -> Column:
     value = F.col(value) if isinstance(value, str) else value
     v = F.try_parse_json(value)
     is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
+    # The parser stops after the first object; text that goes on breaks one of these.
+    for whole in (F.concat(F.lit("["), value, F.lit("]")), F.concat(F.lit('{"v":'), value, F.lit("}"))):
+        is_object = is_object & F.try_parse_json(whole).isNotNull()
     ids = {}
     conditions = [is_object]
     for name in ID_FIELDS:
@@ -45,7 +56,7 @@ def parse_message(value: Column | str) -> Column:
         text = F.try_variant_get(v, f"$.{name}", "string")
         good = (kind == "STRING") & (F.length(text) > 0) | kind.rlike(_NUMBER_TYPE)
         conditions.append(F.coalesce(good, F.lit(False)))
-        ids[name] = text
+        ids[name] = F.when(kind == "STRING", text).otherwise(_number_as_written(value, v, name))
     flags = {}
     for name in FLAG_FIELDS:
         kind = _field_type(v, name)

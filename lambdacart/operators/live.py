@@ -25,8 +25,12 @@ REJECTED = "rejected"
 
 
 def dedupe_messages(messages: DataFrame) -> DataFrame:
-    """One row per (topic_partition, msg_offset): a replayed message is one message."""
-    return messages.dropDuplicates(list(MESSAGE_KEY))
+    """One row per (topic_partition, msg_offset): a replayed message is one message.
+
+    Messages without an offset, such as lines of a text file, are all kept.
+    """
+    line = F.when(F.col("msg_offset").isNull(), F.monotonically_increasing_id())
+    return messages.withColumn("_line", line).dropDuplicates([*MESSAGE_KEY, "_line"]).drop("_line")
 
 
 def parse_events(messages: DataFrame) -> DataFrame:

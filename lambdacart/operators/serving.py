@@ -144,7 +144,7 @@ def cells_to_rows(cells: DataFrame) -> DataFrame:
     (``max_by`` over times masked to that qualifier), then decodes it: counters
     from 8-byte big-endian integers, scores from decimal text.
     """
-    qualifier = F.substring_index(F.col("column"), ":", -1)
+    qualifier = F.substring(F.col("column"), F.instr("column", ":") + 1, F.length("column"))
     c = cells.withColumn("_q", qualifier)
     latest = [F.max_by(F.col("value"), F.when(F.col("_q") == q, F.col("cell_time"))).alias(q)
               for q in VALUE_COLUMNS]

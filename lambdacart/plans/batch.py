@@ -8,7 +8,6 @@ written cleaned log, never from the raw files again.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +19,7 @@ from lambdacart.operators.topk import order_by_buys
 from lambdacart.functions.epoch import epoch_day
 from lambdacart.plans.context import Context
 from lambdacart.schemas import COUNTERS
-from lambdacart.sources.tables import Warehouse
+from lambdacart.sources.tables import Warehouse, read_if_present
 
 # Tables of the batch refresh, in job order.
 REFRESH_TABLES = (
@@ -57,10 +56,8 @@ def latest_version(spark: SparkSession, root: str) -> tuple[DataFrame | None, in
     N comes from the one-row markers under ``root/_versions``, written after each
     snapshot is complete, so finding it never scans snapshot data.
     """
-    try:
-        v = spark.read.parquet(f"{root}/_versions").agg(F.max("v")).first()[0]
-    except AnalysisException:
-        return None, 0
+    versions = read_if_present(spark, f"{root}/_versions", "version long")
+    v = None if versions is None else versions.agg(F.max("version")).first()[0]
     if v is None:
         return None, 0
     return spark.read.parquet(f"{root}/v={int(v)}"), int(v)

@@ -9,6 +9,7 @@ query them.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from lambdacart import schemas
@@ -91,3 +92,17 @@ def register_views(**frames: DataFrame) -> None:
     """Name DataFrames so that ``spark.sql`` can query them."""
     for name, df in frames.items():
         df.createOrReplaceTempView(name)
+
+
+def read_if_present(spark: SparkSession, path: str, schema, base_path: str | None = None) -> DataFrame | None:
+    """The Parquet rows under ``path``, or None if there is no such path. Any other
+    failure is raised, so that damaged tables are never taken for missing ones."""
+    reader = spark.read.schema(schema)
+    if base_path:
+        reader = reader.option("basePath", base_path)
+    try:
+        return reader.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise

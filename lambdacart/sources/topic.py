@@ -26,11 +26,13 @@ def read_event_stream(spark: SparkSession, source: str, *, topic: str | None = N
     ``text``; each text line then becomes one message value.
     """
     if bootstrap_servers:
-        raw = (spark.readStream.format("kafka")
-               .option("kafka.bootstrap.servers", bootstrap_servers)
-               .option("subscribe", topic)
-               .option("startingOffsets", starting_offsets)
-               .load())
+        reader = (spark.readStream.format("kafka")
+                  .option("kafka.bootstrap.servers", bootstrap_servers)
+                  .option("subscribe", topic)
+                  .option("startingOffsets", starting_offsets))
+        if max_offsets_per_trigger:
+            reader = reader.option("maxOffsetsPerTrigger", max_offsets_per_trigger)
+        raw = reader.load()
         return raw.select(
             F.col("offset").alias("msg_offset"),
             F.col("partition").cast("int").alias("topic_partition"),

@@ -16,7 +16,6 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
 
 from lambdacart.config import DEFAULT_TRIGGER_INTERVAL
@@ -28,6 +27,7 @@ from lambdacart.operators.live import (
 from lambdacart.operators.live import sum_deltas
 from lambdacart.schemas import LIVE_MESSAGE
 from lambdacart.streaming.store import LiveStore, finished_deltas, last_finished_batch, latest_snapshot
+from lambdacart.sources.tables import read_if_present
 
 log = logging.getLogger(__name__)
 
@@ -50,7 +50,7 @@ def _bucket(offset: F.Column) -> F.Column:
 def _offset_ranges(batch: DataFrame) -> list[tuple[int, int, int, int]]:
     """(partition, bucket, lowest offset, highest offset) of a batch's messages:
     a handful of rows per topic partition, whatever the batch size."""
-    rows = (batch.groupBy("topic_partition", _bucket(F.col("msg_offset")).alias("bucket"))
+    rows = (batch.where("msg_offset is not null").groupBy("topic_partition", _bucket(F.col("msg_offset")).alias("bucket"))
             .agg(F.min("msg_offset").alias("lo"), F.max("msg_offset").alias("hi")).collect())
     return [(r["topic_partition"], r["bucket"], r["lo"], r["hi"]) for r in rows]
 
@@ -66,9 +66,8 @@ def _archived_keys(spark: SparkSession, store: LiveStore, batch_id: int,
     parts = []
     for p, bucket, lo, hi in ranges:
         path = f"{store.archive}/topic_partition={p}/bucket={bucket}"
-        try:
-            df = spark.read.schema(ARCHIVE_SCHEMA).option("basePath", store.archive).parquet(path)
-        except AnalysisException:
+        df = read_if_present(spark, path, ARCHIVE_SCHEMA, store.archive)
+        if df is None:
             continue
         parts.append(df.where((F.col("batch_id") < batch_id) & F.col("msg_offset").between(lo, hi))
                      .select(*MESSAGE_KEY))
@@ -111,7 +110,6 @@ def process_batch(batch: DataFrame, batch_id: int, store: LiveStore, cmap_side:
     batch = batch.persist()
     landed = land_messages(batch, batch_id, store)
     outcomes = event_status(resolve_category(parse_events(landed), cmap_side)).persist()
-    landed.unpersist()
     try:
         applied = outcomes.where(F.col("outcome") == APPLIED)
         event_deltas(applied).write.mode("overwrite").parquet(store.batch_path("deltas", batch_id))
@@ -127,6 +125,7 @@ def process_batch(batch: DataFrame, batch_id: int, store: LiveStore, cmap_side:
          .write.mode("overwrite").parquet(store.batch_path("finished", batch_id)))
     finally:
         outcomes.unpersist()
+        landed.unpersist()
         batch.unpersist()
 
 

@@ -23,10 +23,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.errors import AnalysisException
 
 from lambdacart.operators.live import sum_deltas
 from lambdacart.schemas import COUNTERS
+from lambdacart.sources.tables import read_if_present
 
 DELTA_SCHEMA = T.StructType(
     [T.StructField("scope", T.StringType()), T.StructField("key", T.StringType())]
@@ -68,15 +68,8 @@ class LiveStore:
         return f"{self._p(table)}/batch_id={batch_id}"
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
 def finished_batches(spark: SparkSession, store: LiveStore) -> DataFrame | None:
-    return _read_or_none(spark, store.finished)
+    return read_if_present(spark, store.finished, "batch_id long, messages long")
 
 
 def last_finished_batch(spark: SparkSession, store: LiveStore) -> int | None:
@@ -93,7 +86,7 @@ def latest_snapshot(spark: SparkSession, store: LiveStore) -> tuple[DataFrame |
     Found from the one-row markers under ``snapshots/_done``, written after each
     snapshot is complete, so a half-written snapshot is never read.
     """
-    done = _read_or_none(spark, f"{store.snapshots}/_done")
+    done = read_if_present(spark, f"{store.snapshots}/_done", "covers long, through long")
     through = None if done is None else done.agg(F.max("through")).first()[0]
     if through is None:
         return None, -1
