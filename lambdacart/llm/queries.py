@@ -47,14 +47,9 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     return decontamination.leaked_documents(documents(spark, folder), read_table(spark, folder, "benchmark"))
 
 
-def labelled_documents(spark: SparkSession, folder: str) -> DataFrame:
-    labels = read_table(spark, folder, "labels").select("doc_id", "toxic")
-    return documents(spark, folder).join(labels, "doc_id")
-
-
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document, learned without a fifth of them that is held out."""
-    model = toxicity.fit_toxicity(labelled_documents(spark, folder).where(fold(5) != 0))
+    model = toxicity.fit_toxicity(documents(spark, folder).where(fold(5) != 0), read_table(spark, folder, "labels"))
     return toxicity.score_toxicity(documents(spark, folder), model).select(
         "doc_id", (fold(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"),
         "language")

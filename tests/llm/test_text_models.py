@@ -21,7 +21,7 @@ def test_toxicity_separates_held_out_texts(spark):
         rows.append((i, " ".join(words), "en", int(bad)))
     docs = spark.createDataFrame(rows + [(900, None, None, None), (901, "", None, None)],
                                  "doc_id long, text string, lang string, toxic int")
-    model = toxicity.fit_toxicity(docs.where("doc_id < 300"))
+    model = toxicity.fit_toxicity(docs.where("doc_id < 300"), docs.select("doc_id", "toxic"))
     score = {r.doc_id: r.score for r in toxicity.score_toxicity(docs, model).collect()}
     assert len(score) == 402 and sum((score[i] >= 0.5) == (i % 4 == 0) for i in range(300, 400)) >= 95
     assert score[900] == score[901] < 0.5
