@@ -14,7 +14,8 @@ from lambdacart.llm.tables import read_table, stored
 
 def without_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop the documents that a classifier, trained on all labels, calls toxic."""
-    return toxicity.drop_toxic(docs, toxicity.fit_toxicity(queries.labelled_documents(spark, folder)))
+    model = toxicity.fit_toxicity(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+    return toxicity.drop_toxic(docs, model)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
