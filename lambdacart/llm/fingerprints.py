@@ -17,56 +17,70 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lambdacart.llm.tables import WHITE_SPACE
+
 GROUPS = 8
 PER_GROUP = 8
 CODE_DIGITS = 4
 NO_WORD = "0" * CODE_DIGITS
-WHITE_SPACE = " \t\n\x0b\f\r"
 
 
-def _ranked(words: DataFrame, keep: list[str]) -> DataFrame:
-    """``keep``, ``place`` in the fingerprint and ``ranked`` for each word and sample: the
-    word's rank, and in the last 16 bits its code."""
+def _ranked(words: DataFrame, keep: list[str], n: int) -> DataFrame:
+    """``keep``, ``place`` in the fingerprint and ``ranked0`` to ``ranked{n-1}`` for each word and
+    sample: the word's rank in each of n texts, and in the last 16 bits its code. The
+    texts' logarithms of the word's count are in ``weight0`` and on; null where it is missing."""
     def uniform(shift: int) -> Column:  # 13 bits of the hash, never 0
         return (F.shiftrightunsigned("h", shift).bitwiseAND(8191) + 0.5) / 8192.0
 
     # A row for each sample, and a projection for each step: short code that the JVM compiles.
-    samples = words.select(*keep, "word", "log_weight", F.explode(F.array(*map(F.lit, range(PER_GROUP)))).alias("sample"))
-    drawn = samples.select(*keep, "log_weight", F.xxhash64("word", "sample").alias("h"),
+    weights = [f"weight{i}" for i in range(n)]
+    samples = words.select(*keep, "word", *weights, F.explode(F.array(*map(F.lit, range(PER_GROUP)))).alias("sample"))
+    drawn = samples.select(*keep, *weights, F.xxhash64("word", "sample").alias("h"),
                            (F.pmod("word", F.lit(GROUPS)) * PER_GROUP + F.col("sample")).cast("int").alias("place"))
+    # The texts share a word's draws; only the step depends on its weight.
     drawn = drawn.select("*", (-F.ln(uniform(0) * uniform(13))).alias("r"),
-                         (F.shiftrightunsigned("h", 52) / 4096.0).alias("b"))
+                         (F.shiftrightunsigned("h", 52) / 4096.0).alias("b"),
+                         F.ln(-F.ln(uniform(26) * uniform(39))).alias("log_c"))
     # A word that occurs once has log weight 0, and so step 0.
-    drawn = drawn.select("*", F.when(F.col("log_weight") == 0, F.lit(0).cast("long")).otherwise(
-        F.floor(F.col("log_weight") / F.col("r") + F.col("b"))).alias("t"))
-    rank = F.ln(-F.ln(uniform(26) * uniform(39))) - F.col("r") * (F.col("t") - F.col("b") + 1)
-    code = (F.col("h").bitwiseAND(0xFFFF) + F.col("t") * 40503).bitwiseAND(0xFFFF).bitwiseOR(1)
-    # Ranks lie between -100 and 10, as r (t - b + 1) is at most ln w + r.
-    return drawn.select(*keep, "place", F.shiftleft(((rank + 128) * (1 << 22)).cast("long"), 16).bitwiseOR(code)
-                        .alias("ranked"))
+    drawn = drawn.select("*", *(F.when(F.col(w) == 0, F.lit(0).cast("long")).otherwise(
+        F.floor(F.col(w) / F.col("r") + F.col("b"))).alias(f"step{i}") for i, w in enumerate(weights)))
+
+    def ranked(step: Column) -> Column:
+        rank = F.col("log_c") - F.col("r") * (step - F.col("b") + 1)
+        code = (F.col("h").bitwiseAND(0xFFFF) + step * 40503).bitwiseAND(0xFFFF).bitwiseOR(1)
+        # Ranks lie between -100 and 10, as r (t - b + 1) is at most ln w + r.
+        return F.shiftleft(((rank + 128) * (1 << 22)).cast("long"), 16).bitwiseOR(code)
+    return drawn.select(*keep, "place", *(ranked(F.col(f"step{i}")).alias(f"ranked{i}") for i in range(n)))
 
 
-def fingerprints(texts: DataFrame, key: list[str]) -> DataFrame:
-    """(*``key``, name, fingerprint) for rows of the ``key`` columns and a map ``texts`` of names to texts.
+def fingerprints(rows: DataFrame, key: list[str], texts: list[str]) -> DataFrame:
+    """``key`` and the columns ``texts`` of ``rows``, each text replaced by its fingerprint.
 
     Each row's key must be its own. The fingerprint is a string of GROUPS * PER_GROUP
     hexadecimal codes, zeros for a group without words. A null text and one without words
-    count as one empty word. If the rows are already partitioned by one of the ``key``
-    columns, nothing is shuffled.
+    count as one empty word. Texts of one row that share words cost little more than one.
+    If the rows are already partitioned by one of the ``key`` columns, nothing is shuffled.
     """
-    keep = [*key, "name"]
-    named = texts.select(*key, F.explode("texts").alias("name", "text"))
-    bare = F.btrim(F.coalesce("text", F.lit("")), F.lit(WHITE_SPACE))
-    words = named.select(*keep, F.explode(F.split(bare, r"[\x20\x09-\x0D]+")).alias("word"))
-    weights = words.groupBy(*keep, F.xxhash64("word").alias("word")).agg(
-        F.ln(F.count(F.lit(1)).cast("double")).alias("log_weight"))
-    least = _ranked(weights, keep).groupBy(*keep, "place").agg(F.min("ranked").alias("ranked"))
-    code = F.lpad(F.lower(F.hex(F.col("ranked").bitwiseAND(0xFFFF))), CODE_DIGITS, "0")
-    codes = least.select(*keep, F.struct("place", code.alias("code")).alias("entry")).groupBy(*keep).agg(
-        F.map_from_entries(F.collect_list("entry")).alias("codes"))
+    named = rows.select(*key, F.posexplode(F.array(*(F.coalesce(t, F.lit("")) for t in texts))).alias("which", "text"))
+    words = named.select(*key, "which", F.explode(
+        F.split(F.btrim("text", F.lit(WHITE_SPACE)), r"[\x20\x09-\x0D]+")).alias("word"))
+    counts = words.groupBy(*key, F.xxhash64("word").alias("word")).agg(
+        *(F.count(F.when(F.col("which") == i, 1)).alias(f"count{i}") for i in range(len(texts))))
+    weights = counts.select(*key, "word", *(F.ln(F.col(f"count{i}").cast("double")).alias(f"weight{i}")
+                                            for i in range(len(texts))))  # null for a count of 0
+    least = _ranked(weights, key, len(texts)).groupBy(*key, "place").agg(
+        *(F.min(f"ranked{i}").alias(f"ranked{i}") for i in range(len(texts))))
+
+    def code(ranked: str) -> Column:
+        return F.lpad(F.lower(F.hex(F.col(ranked).bitwiseAND(0xFFFF))), CODE_DIGITS, "0")
+    codes = least.select(*key, *(F.struct("place", code(f"ranked{i}").alias("code")).alias(t)
+                                 for i, t in enumerate(texts))).groupBy(*key).agg(
+        *(F.map_from_entries(F.collect_list(t)).alias(t) for t in texts))
     places = F.sequence(F.lit(0), F.lit(GROUPS * PER_GROUP - 1))
-    return codes.select(*keep, F.array_join(F.transform(
-        places, lambda i: F.coalesce(F.try_element_at("codes", i), F.lit(NO_WORD))), "").alias("fingerprint"))
+
+    def joined(codes: str) -> Column:
+        return F.array_join(F.transform(places, lambda i: F.coalesce(F.try_element_at(codes, i), F.lit(NO_WORD))), "")
+    return codes.select(*key, *(joined(t).alias(t) for t in texts))
 
 
 def likeness(a: str, b: str) -> Column:

@@ -95,11 +95,8 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     other and to the next document's."""
     texts = edited_and_next(documents(spark, folder))
     key = ["doc_id", "next_id"]
-    made = fingerprints.fingerprints(texts.select(*key, F.create_map(
-        F.lit("text"), "text", F.lit("edited"), "edited").alias("texts")), key)
-    pairs = made.groupBy(*key).agg(
-        F.max(F.when(F.col("name") == "text", F.col("fingerprint"))).alias("fingerprint"),
-        F.max(F.when(F.col("name") == "edited", F.col("fingerprint"))).alias("edited_fingerprint"))
+    pairs = fingerprints.fingerprints(texts, key, ["text", "edited"]).withColumnsRenamed(
+        {"text": "fingerprint", "edited": "edited_fingerprint"})
     facts = texts.select(*key, "n_chars", F.sha2("edited", 256).alias("edited_sha256"))
     both = stored(facts.join(pairs, key), "fingerprints")
     following = both.select(F.col("doc_id").alias("next_id"), F.col("fingerprint").alias("next_fingerprint"))

@@ -55,9 +55,8 @@ def test_fingerprints_estimate_weighted_similarity(spark):
     words = [f"w{i}" for i in range(400)]
     pairs = [(1, " ".join(words), " ".join(words[:300])), (2, " ".join(words), " ".join(words)), (3, "a b", "c d"), (4, None, " ")]
     docs = spark.createDataFrame(pairs, "id long, a string, b string")
-    made = fingerprints.fingerprints(docs.select("id", F.create_map(F.lit("a"), "a", F.lit("b"), "b").alias("texts")), ["id"])
-    wide = made.groupBy("id").agg(*(F.max(F.when(F.col("name") == x, F.col("fingerprint"))).alias(x) for x in "ab"))
-    near = {r.id: r.near for r in wide.select("id", fingerprints.likeness("a", "b").alias("near")).collect()}
+    made = fingerprints.fingerprints(docs, ["id"], ["a", "b"])
+    near = {r.id: r.near for r in made.select("id", fingerprints.likeness("a", "b").alias("near")).collect()}
     assert abs(near[1] - 0.75) < 0.2 and near[2] == 1 and near[3] < 0.1 and near[4] == 1
 
 
