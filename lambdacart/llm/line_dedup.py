@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lambdacart.llm.tables import packed, stored
+from lambdacart.llm.tables import WHITE_SPACE, packed, stored
 from lambdacart.operators.joins import broadcast_if_small
 
 SKETCH_BITS = 8
@@ -25,7 +25,7 @@ def _lines(text: str) -> Column:
 
 def _hash(line: Column) -> Column:
     """Equal for lines that differ only in white space around them; null for blank ones."""
-    bare = F.regexp_replace(line, r"^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$", "")
+    bare = F.btrim(line, F.lit(WHITE_SPACE))
     return F.when(bare != "", F.xxhash64(bare))
 
 
