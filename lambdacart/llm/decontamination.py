@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lambdacart.llm.tables import packed, stored
+from lambdacart.llm.tables import WHITE_SPACE, packed, stored
 from lambdacart.operators.joins import broadcast_if_small
 
 WINDOW = 8
@@ -35,7 +35,7 @@ SPACES = r"[\x20\x09-\x0D]+"
 
 
 def _trimmed(text: Column) -> Column:
-    return F.regexp_replace(F.coalesce(text, F.lit("")), rf"^{SPACES}|{SPACES}$", "")
+    return F.btrim(F.coalesce(text, F.lit("")), F.lit(WHITE_SPACE))
 
 
 def template_words(text: Column) -> Column:
