@@ -161,6 +161,61 @@ def view_to_buy_seconds(cleaned: DataFrame) -> DataFrame:
             .withColumn("seconds", F.col("first_buy_ts") - F.col("first_pv_ts")))
 
 
+def purchase_paths(cleaned: DataFrame) -> DataFrame:
+    """How often the products that users viewed, favourited or carted, in each
+    combination, got bought. For a bought product only steps up to its first buy count.
+
+    The earliest row of each kind decides both, so one aggregation per (user, item) does.
+    """
+    ts = F.col("behavior_timestamp")
+    pairs = cleaned.where(F.col("behavior_type").isin(*COUNTERS)).groupBy("user_id", "item_id").agg(
+        *[F.min(F.when(is_behavior(k), ts)).alias(k) for k in COUNTERS])
+    bought = F.col("buy").isNotNull()
+    steps = {"viewed": "pv", "favourited": "fav", "carted": "cart"}
+    taken = [(F.col(k).isNotNull() & (~bought | F.coalesce(F.col(k) <= F.col("buy"), F.lit(False)))).alias(step)
+             for step, k in steps.items()]
+    counted = pairs.groupBy(*taken).agg(F.count(F.lit(1)).alias("pairs"), F.count_if(bought).alias("bought_pairs"))
+    return counted.withColumn("buy_rate", F.col("bought_pairs") / F.col("pairs").cast("double"))
+
+
+def session_behavior(cleaned: DataFrame, gap_seconds: int = 1800) -> DataFrame:
+    """Each user's browsing sessions: a row more than ``gap_seconds`` after the one
+    before it starts a new session.
+
+    Rows of the same second are added up first, so even a user with a large part of
+    the log brings at most one row per second of the window to the ordered pass.
+    """
+    ts = F.col("behavior_timestamp")
+    seconds = cleaned.groupBy("user_id", "behavior_timestamp").agg(
+        F.count(F.lit(1)).alias("rows"), F.max(is_behavior("buy")).alias("bought"))
+    by_time = Window.partitionBy("user_id").orderBy("behavior_timestamp")
+    before = F.lag(ts).over(by_time)
+    marked = seconds.withColumn("_opens", F.when(before.isNull() | (ts - before > gap_seconds), ts))
+    sessions = marked.withColumn("session_start", F.max("_opens").over(by_time))
+    return sessions.groupBy("user_id", "session_start").agg(
+        F.max(ts).alias("session_end"), F.sum("rows").alias("rows"),
+        F.max_by("bought", ts).alias("ended_in_buy")).select(
+        "user_id", "session_start", "session_end", (F.col("session_end") - F.col("session_start")).alias("seconds"),
+        "rows", "ended_in_buy")
+
+
+def user_retention(cleaned: DataFrame, window: BehaviorWindow = DEFAULT_WINDOW) -> DataFrame:
+    """For the users first seen on each day, how many were active on it and on every
+    later day of the window; 0 where nobody came back."""
+    days = with_day(cleaned).select("user_id", "day").distinct()
+    first = days.withColumn("first_day", F.min("day").over(Window.partitionBy("user_id")))
+    active = first.groupBy("first_day", F.date_diff("day", "first_day").alias("later")).agg(
+        F.count(F.lit(1)).alias("active"))
+    # One small map per first day, from which days without anybody are filled in.
+    cohorts = active.groupBy("first_day").agg(
+        F.map_from_entries(F.collect_list(F.struct("later", "active"))).alias("by_day"))
+    filled = cohorts.select("first_day", "by_day", F.explode(F.sequence(
+        F.lit(0), F.date_diff(F.lit(window.end), "first_day"))).alias("days_later"))
+    users = filled.select("first_day", "days_later", F.col("by_day")[0].alias("cohort_users"),
+                          F.coalesce(F.try_element_at("by_day", "days_later"), F.lit(0)).cast("bigint").alias("active_users"))
+    return users.withColumn("rate", F.col("active_users") / F.col("cohort_users").cast("double"))
+
+
 def category_daily_buy_change(enriched: DataFrame, window: BehaviorWindow = DEFAULT_WINDOW) -> DataFrame:
     """Buys per name for every day of the window, with the previous day's and the change.
 

@@ -116,18 +116,17 @@ def answer_search_requests(requests: DataFrame, category_view: DataFrame, user_v
                            cmap: DataFrame | None = None,
                            max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
     """One answer per request: the category view's counters, or the user view's
-    counters and scores, or nulls."""
+    counters and scores, or nulls. Only requests for users meet the user view, so
+    those without a user id never gather under one empty key."""
     routed = route_requests(requests)
-    cat = category_view.select(F.col("category_desc").alias("_ck"),
-                               *[F.col(c).alias(f"_c_{c}") for c in COUNTERS])
-    usr = user_view.select(F.col("user_id").alias("_uk"),
-                           *[F.col(c).alias(f"_u_{c}") for c in VALUE_COLUMNS])
-    cat = category_view_side(cat, cmap, max_broadcast_bytes)
-    with_cat = routed.join(cat, (routed.route == "category") & (routed.lookup_key == cat._ck), "left")
-    with_usr = with_cat.join(usr, (with_cat.route == "user") & (with_cat.lookup_key == usr._uk), "left")
-    values = [F.coalesce(F.col(f"_c_{c}"), F.col(f"_u_{c}")).alias(c) for c in COUNTERS]
-    values += [F.col(f"_u_{c}").alias(c) for c in SCORE_COLUMNS]
-    return with_usr.select("request_id", "route", "lookup_key", *values)
+    cat = category_view_side(category_view.select(F.col("category_desc").alias("lookup_key"), *COUNTERS),
+                             cmap, max_broadcast_bytes)
+    usr = user_view.select(F.col("user_id").alias("lookup_key"), *VALUE_COLUMNS)
+    columns = ["request_id", "route", "lookup_key", *VALUE_COLUMNS]
+    for_users = routed.where("route = 'user'").join(usr, "lookup_key", "left").select(*columns)
+    for_categories = routed.where("route = 'category'").join(cat, "lookup_key", "left")
+    return for_users.unionByName(for_categories, allowMissingColumns=True).unionByName(
+        routed.where("route = 'none'"), allowMissingColumns=True).select(*columns)
 
 
 def format_report(answers: DataFrame) -> DataFrame:

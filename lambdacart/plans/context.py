@@ -22,10 +22,11 @@ from lambdacart.sources.tables import read_input
 
 class Context:
     def __init__(self, spark: SparkSession, data_dir: str, window: BehaviorWindow = DEFAULT_WINDOW,
-                 cleaned: DataFrame | None = None):
+                 cleaned: DataFrame | None = None, input_format: str = "parquet"):
         self.spark = prepare_session(spark)
         self.data_dir = data_dir
         self.window = window
+        self.input_format = input_format
         if cleaned is not None:
             self.__dict__["cleaned"] = cleaned
 
@@ -43,7 +44,7 @@ class Context:
         return ctx
 
     def table(self, name: str) -> DataFrame:
-        return read_input(self.spark, self.data_dir, name)
+        return read_input(self.spark, self.data_dir, name, self.input_format)
 
     @cached_property
     def raw_behavior(self) -> DataFrame:

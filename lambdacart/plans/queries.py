@@ -54,9 +54,8 @@ def ingest_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def behavior_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rejected raw rows with their reason: a filter over the raw read."""
-    ctx = _ctx(spark, data_dir)
-    return cleaning.quarantine(ctx.raw_behavior, ctx.window)
+    """Rejected raw rows with their reason, from the table written beside the cleaned log."""
+    return batch.run_ingest(_ctx(spark, data_dir), _warehouse(spark, "ingest"))["user_behavior_quarantine"]
 
 
 def behavior_day_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -212,6 +211,19 @@ def view_to_buy_seconds(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.view_to_buy_seconds(_ctx(spark, data_dir).cleaned)
 
 
+def purchase_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    return metrics.purchase_paths(_ctx(spark, data_dir).cleaned)
+
+
+def session_behavior(spark: SparkSession, data_dir: str) -> DataFrame:
+    return metrics.session_behavior(_ctx(spark, data_dir).cleaned)
+
+
+def user_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    ctx = _ctx(spark, data_dir)
+    return metrics.user_retention(ctx.cleaned, ctx.window)
+
+
 def category_daily_buy_change(spark: SparkSession, data_dir: str) -> DataFrame:
     ctx = _ctx(spark, data_dir)
     return metrics.category_daily_buy_change(ctx.enriched, ctx.window)
@@ -441,5 +453,16 @@ def answer_search_requests(spark: SparkSession, data_dir: str) -> DataFrame:
                                           _user_view(ctx), ctx.category_map)
 
 
+def answer_requests_from_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answers from the store's cells plus live increments, without the behaviour log."""
+    ctx = _ctx(spark, data_dir)
+    views = {}
+    for scope, table, key in (("category", serving.CATEGORY_TABLE, "category_desc"),
+                              ("user", serving.USER_TABLE, "user_id")):
+        views[scope] = serving.merge_serving_view(serving.decoded_snapshot(ctx.table("serving_cells"), table),
+                                                  live_ops.scope_rows(ctx.live_totals, scope, key), key)
+    return serving.answer_search_requests(ctx.table("search_requests"), views["category"], views["user"])
+
+
 def format_search_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return serving.format_report(answer_search_requests(spark, data_dir))

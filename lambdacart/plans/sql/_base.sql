@@ -143,7 +143,7 @@ raw_rows AS (
   LEFT JOIN user_view u ON q.route = 'user' AND q.lookup_key = u.user_id
 ), cells_latest AS (
   SELECT store_table, row_key, "column", arg_max(value, cell_time) AS value,
-         regexp_extract("column", '[^:]*$') AS q
+         substr("column", strpos("column", ':') + 1) AS q
   FROM serving_cells GROUP BY store_table, row_key, "column"
 ), cells_decoded AS (
   SELECT store_table, row_key, q,

@@ -47,8 +47,17 @@ def read_category_csv(spark: SparkSession, path: str) -> DataFrame:
     return _csv_reader(spark, schemas.CATEGORY_RAW).csv(path)
 
 
-def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of the shop's input tables stored as Parquet under ``data_dir``."""
+# The tables that the shop also exports as CSV, and their readers.
+CSV_READERS = {"behavior_log": read_behavior_csv, "category": read_category_csv}
+
+
+def read_input(spark: SparkSession, data_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
+    """One of the shop's input tables under ``data_dir``, stored as ``NAME.parquet``. With
+    the format ``csv``, the log and the categories are read from ``NAME.csv`` instead."""
+    if fmt not in ("parquet", "csv"):
+        raise ValueError(f"unknown input format {fmt!r}")
+    if fmt == "csv" and name in CSV_READERS:
+        return CSV_READERS[name](spark, f"{data_dir.rstrip('/')}/{name}.csv")
     return spark.read.schema(INPUT_SCHEMAS[name]).parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
