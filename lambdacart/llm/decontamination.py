@@ -1,7 +1,8 @@
 """Benchmark questions inside training documents, also with other numbers and names.
 
-Texts become templates: numbers, units after them and names within a sentence turn into
-typed placeholders. Runs of WINDOW template words are joined by hash. What the
+Texts become templates: numbers, units after them and capitalised words turn into typed
+placeholders. Runs of WINDOW template words are joined by hash. A question is also looked
+for as it reads inside a longer sentence or in lower case, where fewer words are capitalised. What the
 placeholders stand for is then compared: on one alignment of question and document, a
 value of the question must always have become the same value of the document. Otherwise
 the match is put down to a common phrase.
@@ -23,14 +24,16 @@ UNITS = ("mm cm m km in ft yd mi mg g kg t oz lb ml l s min h sec second seconds
          "week weeks month months year years meter meters metre metres mile miles gram grams pound pounds liter "
          "liters litre litres dollar dollars euro euros cent cents percent degree degrees").split()
 
+CAPITALISED = r"\p{Lu}\p{Ll}[\p{L}'’-]*(?=[.!?]*(?:\s|$))"
+ANYWHERE, IN_SENTENCE, NOWHERE = rf"(?<!\S){CAPITALISED}", rf"(?<=[^\s.!?]\s){CAPITALISED}", None
+
 # In turn: pattern and replacement. None joins or splits words, so places stay the same.
 TEMPLATE = [
     (r"(?<=\S)[.,;:!?\"')\]]+(?=\s|$)(?<![.!?])|(?<!\S)[\"'(\[]+(?=\S)", ""),
     (r"[$€£+-]?\d[\d.,:/]*%?(?!\S*\p{L})", NUMBER),
     (rf"(?<={NUMBER}\s)(?:{'|'.join(UNITS)})(?=[.!?]*(?:\s|$))", UNIT),
-    (r"(?<=[^\s.!?]\s)\p{Lu}\p{Ll}+(?=[.!?]*(?:\s|$))", NAME),
-    (r"(?<=\S)[.!?]+(?=\s|$)", ""),
 ]
+SENTENCE_ENDS = r"(?<=\S)[.!?]+(?=\s|$)"
 SPACES = r"[\x20\x09-\x0D]+"
 
 
@@ -38,19 +41,20 @@ def _trimmed(text: Column) -> Column:
     return F.btrim(F.coalesce(text, F.lit("")), F.lit(WHITE_SPACE))
 
 
-def template_words(text: Column) -> Column:
-    marked = reduce(lambda t, rule: F.regexp_replace(t, *rule), TEMPLATE, _trimmed(text))
+def template_words(text: Column, names: str | None = ANYWHERE) -> Column:
+    rules = [*TEMPLATE, *([(names, NAME)] if names else []), (SENTENCE_ENDS, "")]
+    marked = reduce(lambda t, rule: F.regexp_replace(t, *rule), rules, _trimmed(text))
     return F.split(F.lower(marked), SPACES)
 
 
-def template_windows(text: Column) -> Column:
+def template_windows(text: Column, names: str | None = ANYWHERE) -> Column:
     """Hashes of all runs of WINDOW template words, in order; none for shorter texts."""
     def run(hashes: Column) -> Column:
         last = F.size(hashes) - WINDOW
         return F.when(last >= 0, F.transform(F.sequence(F.lit(0), F.greatest(last, F.lit(0))), lambda i: F.xxhash64(
             *(F.get(hashes, i + j) for j in range(WINDOW)))))
     # A one-element array binds the word hashes to a name, so they are worked out once.
-    hashed = F.array(F.transform(template_words(text), lambda word: F.xxhash64(word)))
+    hashed = F.array(F.transform(template_words(text, names), lambda word: F.xxhash64(word)))
     return F.get(F.transform(hashed, run), F.lit(0))
 
 
@@ -60,17 +64,19 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.5) ->
     ``share`` is the part of the item's windows that the text has, at least ``min_share``.
     Items shorter than WINDOW words are too short to tell and never match.
     """
-    items = benchmark.select("item_id", F.col("text").alias("item"), template_windows(F.col("text")).alias("windows"))
+    items = benchmark.select("item_id", F.col("text").alias("item"), F.explode(F.array(*(
+        template_windows(F.col("text"), names) for names in (ANYWHERE, IN_SENTENCE, NOWHERE)))).alias("windows"))
     items = items.where("windows is not null")
-    wanted = stored(items.select("item_id", F.size(F.array_distinct("windows")).alias("size"),
-                                 F.posexplode("windows").alias("item_at", "window")), "benchmark-windows")
+    wanted = stored(items.select("item_id", F.size("windows").alias("size"), F.posexplode("windows").alias(
+        "item_at", "window")).distinct(), "benchmark-windows")
+    items = items.select("item_id", "item").distinct()
     seen = docs.select(F.xxhash64("text").alias("text_key"),
                        F.posexplode(template_windows(F.col("text"))).alias("at", "window"))
     found = seen.join(broadcast_if_small(wanted, label="benchmark windows"), "window")
-    matches = stored(found.select("text_key", "item_id", "size", "window", "at", "item_at").distinct(), "matches")
+    matches = stored(found.select("text_key", "item_id", "size", "at", "item_at").distinct(), "matches")
 
     def shares(rows: DataFrame) -> DataFrame:
-        distinct = rows.select("text_key", "item_id", "size", "window").distinct()
+        distinct = rows.select("text_key", "item_id", "size", "item_at").distinct()
         return distinct.groupBy("text_key", "item_id", "size").count().select(
             "text_key", "item_id", (F.col("count") / F.col("size")).alias("share")).where(F.col("share") >= min_share)
 

@@ -75,3 +75,17 @@ def test_leaks_with_other_numbers(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     assert {(r.doc_id, r.item_id) for r in decontamination.leaked_documents(docs, benchmark).collect()} == {(1, 5), (2, 5)}
     assert {r.doc_id for r in decontamination.drop_leaked(docs, benchmark).collect()} == {3, 4, 8}
+
+
+def leaks(spark, item, texts):
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return {r.doc_id for r in decontamination.leaked_documents(docs, benchmark).collect()}
+
+
+def test_leaks_with_other_names_at_sentence_starts(spark):
+    # Made-up question.
+    item = ("Anna has 3 apples. Ben gives her 4 more apples. Anna then eats 2 apples. "
+            "How many apples are left for her to share")
+    other = item.replace("Anna", "Mary").replace("Ben", "Tom").replace("3", "5").replace("4", "9")
+    assert leaks(spark, item, [other, item.lower(), "Well, " + item[0].lower() + item[1:], "Anna has many pears"]) == {0, 1, 2}
