@@ -3,9 +3,9 @@
 Texts become templates: numbers, units after them and capitalised words turn into typed
 placeholders. Runs of WINDOW template words are joined by hash. A question is also looked
 for as it reads inside a longer sentence or in lower case, where fewer words are capitalised. What the
-placeholders stand for is then compared: on one alignment of question and document, a
-value of the question must always have become the same value of the document. Otherwise
-the match is put down to a common phrase.
+placeholders stand for is then compared: on one alignment of question and document, most
+values that the question repeats must have become one value of the document each. Otherwise
+the match is put down to a common phrase, and only what matches word for word counts.
 """
 
 from __future__ import annotations
@@ -58,6 +58,38 @@ def template_windows(text: Column, names: str | None = ANYWHERE) -> Column:
     return F.get(F.transform(hashed, run), F.lit(0))
 
 
+def plain_words(text: Column) -> Column:
+    """Words in lower case without the punctuation around them, at the places of ``template_words``."""
+    return F.transform(F.split(_trimmed(text), SPACES), lambda word: F.lower(
+        F.regexp_replace(word, r"^[^\p{L}\p{N}]+|[^\p{L}\p{N}]+$", "")))
+
+
+def _covered(starts: str | Column, length: int) -> Column:
+    """Places in the item that runs of ``length`` words cover."""
+    return F.array_distinct(F.flatten(F.transform(starts, lambda at: F.sequence(at, at + length - 1))))
+
+
+def _verbatim(length: int) -> Column:
+    """The ``starts`` from which ``length`` words are the same in item and text."""
+    def run(words: str, at: Column) -> Column:
+        return F.slice(words, at + 1, F.lit(length))
+    return F.filter("starts", lambda at: (run("asked", at) == run("said", at + F.col("shift")))
+                    & (F.size(run("asked", at)) == length))
+
+
+def _sound() -> Column:
+    """Whether most values that the item repeats became one value each. A number counts
+    together with the word after it: 2 apples and 2 days may become 3 apples and 5 days."""
+    def value(at: Column) -> Column:
+        counted = F.when(F.get("kinds", at) == NUMBER, F.get("asked", at + 1))
+        return F.concat_ws(" ", F.get("asked", at), counted)
+    slots = F.filter("places", lambda at: F.get("kinds", at).isin(NUMBER, UNIT, NAME))
+    values = F.size(F.array_distinct(F.transform(slots, value)))
+    became = F.size(F.array_distinct(F.transform(slots, lambda at: F.struct(
+        value(at), F.get("said", at + F.col("shift"))))))
+    return 2 * (became - values) < F.greatest(F.size(slots) - values, F.lit(1))
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.5) -> DataFrame:
     """(text_key, item_id, share): benchmark items found in texts, by ``xxhash64(text)``.
 
@@ -82,26 +114,20 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.5) ->
 
     pairs = stored(shares(matches).select("text_key", "item_id"), "leak-candidates")
 
-    # The words behind the placeholders, for candidates only.
+    # The words behind the placeholders, for candidates only: one row for each alignment.
     keys = broadcast_if_small(pairs.select("text_key").distinct(), label="candidate texts")
     texts = docs.select(F.xxhash64("text").alias("text_key"), "text").join(keys, "text_key", "left_semi").groupBy(
-        "text_key").agg(F.first("text").alias("text"))
-    words = texts.select("text_key", F.posexplode(F.arrays_zip(
-        template_words(F.col("text")).alias("template"), F.split(_trimmed(F.col("text")), SPACES).alias("word"))))
-    slots = words.select("text_key", F.col("pos").alias("place"), "col.*").where(
-        F.col("template").isin(NUMBER, UNIT, NAME))
-    asked = items.select("item_id", F.posexplode(F.split(_trimmed(F.col("item")), SPACES)).alias("item_place", "value"))
-    aligned = matches.join(pairs, ["text_key", "item_id"]).select(
-        "text_key", "item_id", (F.col("at") - F.col("item_at")).alias("shift"),
-        F.explode(F.sequence(F.col("at"), F.col("at") + WINDOW - 1)).alias("place")).distinct()
-    broken = (aligned.join(slots, ["text_key", "place"])
-              .withColumn("item_place", F.col("place") - F.col("shift")).join(asked, ["item_id", "item_place"])
-              .groupBy("text_key", "item_id", "shift", "template", "value")
-              .agg(F.min("word").alias("a"), F.max("word").alias("b")).where("a != b")
-              .select("text_key", "item_id", "shift").distinct())
-    sound = matches.join(pairs, ["text_key", "item_id"]).withColumn("shift", F.col("at") - F.col("item_at")).join(
-        broken, ["text_key", "item_id", "shift"], "left_anti")
-    return shares(sound)
+        "text_key").agg(F.first("text").alias("text")).select("text_key", plain_words(F.col("text")).alias("said"))
+    asked = items.select("item_id", plain_words(F.col("item")).alias("asked"),
+                         template_words(F.col("item")).alias("kinds"))
+    aligned = matches.join(pairs, ["text_key", "item_id"]).groupBy(
+        "text_key", "item_id", "size", (F.col("at") - F.col("item_at")).alias("shift")).agg(
+        F.collect_list("item_at").alias("starts"))
+    read = aligned.join(texts, "text_key").join(broadcast_if_small(asked, label="benchmark words"), "item_id")
+    trusted = stored(read.withColumn("places", _covered("starts", WINDOW)).withColumn("sound", _sound()).select(
+        "text_key", "item_id", "size",
+        F.explode(F.when(F.col("sound"), F.col("starts")).otherwise(_verbatim(WINDOW))).alias("item_at")), "trusted")
+    return shares(trusted)
 
 
 def leaked_documents(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.5) -> DataFrame:

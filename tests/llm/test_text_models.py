@@ -89,3 +89,10 @@ def test_leaks_with_other_names_at_sentence_starts(spark):
             "How many apples are left for her to share")
     other = item.replace("Anna", "Mary").replace("Ben", "Tom").replace("3", "5").replace("4", "9")
     assert leaks(spark, item, [other, item.lower(), "Well, " + item[0].lower() + item[1:], "Anna has many pears"]) == {0, 1, 2}
+
+
+def test_leaks_despite_punctuation_and_numbers_in_two_roles(spark):
+    # Made-up questions.
+    item = "On the way home from school Tim met Anna and gave 2 apples to Anna because in 2 days he leaves"
+    texts = [item.replace("to Anna", "to Anna,"), item.replace("2 apples", "3 apples").replace("2 days", "5 days")]
+    assert leaks(spark, item, texts) == {0, 1}
