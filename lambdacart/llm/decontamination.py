@@ -12,13 +12,17 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lambdacart.llm.tables import WHITE_SPACE, packed, stored
 from lambdacart.operators.joins import broadcast_if_small
 
 WINDOW = 8
+# So many words of an item in one place of a text are a leak, however long the item is.
+EXCERPT = 13
+# Alignments at most this many words apart are one place: words were put in or left out between them.
+SLACK = 3
 NUMBER, UNIT, NAME = "\ue000", "\ue001", "\ue002"  # private characters, which no text should hold
 UNITS = ("mm cm m km in ft yd mi mg g kg t oz lb ml l s min h sec second seconds minute minutes hour hours day days "
          "week weeks month months year years meter meters metre metres mile miles gram grams pound pounds liter "
@@ -93,7 +97,8 @@ def _sound() -> Column:
 def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.5) -> DataFrame:
     """(text_key, item_id, share): benchmark items found in texts, by ``xxhash64(text)``.
 
-    ``share`` is the part of the item's windows that the text has, at least ``min_share``.
+    ``share`` is the part of the item's windows that the text has. It is at least ``min_share``,
+    unless the text has EXCERPT words of the item in one place.
     Items shorter than WINDOW words are too short to tell and never match.
     """
     items = benchmark.select("item_id", F.col("text").alias("item"), F.explode(F.array(*(
@@ -107,12 +112,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.5) ->
     found = seen.join(broadcast_if_small(wanted, label="benchmark windows"), "window")
     matches = stored(found.select("text_key", "item_id", "size", "at", "item_at").distinct(), "matches")
 
-    def shares(rows: DataFrame) -> DataFrame:
-        distinct = rows.select("text_key", "item_id", "size", "item_at").distinct()
-        return distinct.groupBy("text_key", "item_id", "size").count().select(
-            "text_key", "item_id", (F.col("count") / F.col("size")).alias("share")).where(F.col("share") >= min_share)
-
-    pairs = stored(shares(matches).select("text_key", "item_id"), "leak-candidates")
+    spread = F.max("item_at") - F.min("item_at") + WINDOW
+    share = F.count_distinct("item_at") / F.col("size")
+    pairs = stored(matches.groupBy("text_key", "item_id", "size").agg(share.alias("share"), spread.alias("spread"))
+                   .where((F.col("share") >= min_share) | (F.col("spread") >= EXCERPT))
+                   .select("text_key", "item_id"), "leak-candidates")
 
     # The words behind the placeholders, for candidates only: one row for each alignment.
     keys = broadcast_if_small(pairs.select("text_key").distinct(), label="candidate texts")
@@ -124,10 +128,18 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.5) ->
         "text_key", "item_id", "size", (F.col("at") - F.col("item_at")).alias("shift")).agg(
         F.collect_list("item_at").alias("starts"))
     read = aligned.join(texts, "text_key").join(broadcast_if_small(asked, label="benchmark words"), "item_id")
-    trusted = stored(read.withColumn("places", _covered("starts", WINDOW)).withColumn("sound", _sound()).select(
-        "text_key", "item_id", "size",
-        F.explode(F.when(F.col("sound"), F.col("starts")).otherwise(_verbatim(WINDOW))).alias("item_at")), "trusted")
-    return shares(trusted)
+    same = F.filter("places", lambda at: F.get("asked", at) == F.get("said", at + F.col("shift")))
+    trusted = read.withColumn("places", _covered("starts", WINDOW)).withColumn("sound", _sound()).select(
+        "text_key", "item_id", "size", "shift",
+        F.when(F.col("sound"), F.col("starts")).otherwise(_verbatim(WINDOW)).alias("starts"),
+        F.when(F.col("sound"), same).otherwise(_covered(_verbatim(EXCERPT), EXCERPT)).alias("same"))
+    place = Window.partitionBy("text_key", "item_id").orderBy("shift").rangeBetween(0, SLACK)
+    excerpts = trusted.withColumn("excerpt", F.size(F.array_distinct(F.flatten(F.collect_list("same").over(place)))))
+    return excerpts.groupBy("text_key", "item_id", "size").agg(
+        F.size(F.array_distinct(F.flatten(F.collect_list("starts")))).alias("found"),
+        F.max("excerpt").alias("excerpt")).select(
+        "text_key", "item_id", (F.col("found") / F.col("size")).alias("share"), "excerpt").where(
+        (F.col("share") >= min_share) | (F.col("excerpt") >= EXCERPT)).drop("excerpt")
 
 
 def leaked_documents(docs: DataFrame, benchmark: DataFrame, min_share: float = 0.5) -> DataFrame:

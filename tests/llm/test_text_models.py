@@ -96,3 +96,12 @@ def test_leaks_despite_punctuation_and_numbers_in_two_roles(spark):
     item = "On the way home from school Tim met Anna and gave 2 apples to Anna because in 2 days he leaves"
     texts = [item.replace("to Anna", "to Anna,"), item.replace("2 apples", "3 apples").replace("2 days", "5 days")]
     assert leaks(spark, item, texts) == {0, 1}
+
+
+def test_leaks_of_excerpts_and_light_edits(spark):
+    # Made-up words.
+    long = [f"w{chr(97 + i // 26)}{chr(97 + i % 26)}" for i in range(59)]
+    assert leaks(spark, " ".join(long), [" ".join(long[9:41]), " ".join(long[9:20])]) == {0}
+    short = long[:22]
+    texts = [" ".join(short[:10] + between + short[11:]) for between in (["edited"], [], ["twice", "edited"])]
+    assert leaks(spark, " ".join(short), texts) == {0, 1, 2}
