@@ -27,8 +27,12 @@ SCOPE_KEYS = {"category": "category_desc", "user": "user_id"}
 
 
 def applied_stream(messages: DataFrame, cmap_side: DataFrame) -> DataFrame:
-    """Applied events of a message stream (or batch), replayed offsets dropped."""
-    unique = messages.dropDuplicates(list(MESSAGE_KEY))
+    """Applied events of a message stream (or batch), replayed offsets dropped.
+
+    Messages without an offset, such as lines of a text file, are all kept.
+    """
+    has_offset = F.col("msg_offset").isNotNull()
+    unique = messages.where(has_offset).dropDuplicates(list(MESSAGE_KEY)).union(messages.where(~has_offset))
     status = event_status(resolve_category(parse_events(unique), cmap_side))
     return status.where(F.col("outcome") == APPLIED)
 

@@ -7,6 +7,7 @@ from lambdacart.functions.messages import parse_message
 from lambdacart.operators.serving import cells_to_rows
 from lambdacart.plans.batch import latest_version, publish_snapshot
 from lambdacart.sources.topic import read_event_stream, write_events
+from lambdacart.streaming.counters import read_running_counts, run_running_counts
 from lambdacart.streaming.speed_layer import run_speed_layer
 from lambdacart.streaming.store import LiveStore, last_finished_batch
 
@@ -54,3 +55,13 @@ def test_qualifier_starts_at_the_first_colon(spark):
                                   "store_table string, row_key string, column string, cell_time long, value binary")
     row = cells_to_rows(cells).first()
     assert (row.pv, row.buy) == (None, 2)
+
+
+def test_running_counters_count_every_line_of_a_text_topic(spark, tmp_path):
+    topic, root = str(tmp_path / "topic"), str(tmp_path / "running")
+    values = [(f'{{"user_id":"u{i % 3}",{REST}}}',) for i in range(20)]
+    cmap = spark.createDataFrame([("c1", "Books")], "category_id string, category_desc string")
+    write_events(spark.createDataFrame(values, "value string"), topic)
+    run_running_counts(read_event_stream(spark, topic, fmt="text"), cmap, "category", root,
+                       trigger={"availableNow": True}).awaitTermination()
+    assert [tuple(r) for r in read_running_counts(spark, root, "category").collect()] == [("Books", 20, 0, 0, 0)]
