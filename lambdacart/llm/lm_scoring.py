@@ -4,7 +4,8 @@ The model is prediction by partial matching over bytes. A trie holds how often e
 followed each context of up to ORDER bytes in the training documents. A byte unseen in a
 context costs an escape to the next shorter one, in which the bytes already seen are
 excluded. Both are worked out once when the trie is built, so that scoring only looks up
-the longest known match of each byte.
+the longest known match of each byte. The whole trie is a table. Tasks hold its frequent
+contexts, and what they cannot tell from those is joined to the table.
 
 The words of a text are scored with A-Z in lower case, one space between them and an end
 mark; every document starts from the same empty context. Beside the model's score stands
@@ -18,7 +19,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lambdacart.llm.tables import stored
@@ -26,7 +27,7 @@ from lambdacart.llm.words import LOWER_CASE, Words, mix, text_chunks
 
 ORDER = 5
 END = 0x0A
-# Most nodes of one depth that the trie keeps; the rarest go first.
+# Most nodes of one depth that every task holds; those of rarer contexts stay in the table.
 MAX_NODES = 1 << 21
 # Words at least this frequent are known to every task; there are at most 1 / FREQUENT of them.
 FREQUENT = 2.0 ** -22
@@ -93,42 +94,31 @@ def _counted(training: DataFrame, kind: str) -> DataFrame:
 @dataclass
 class ContextTrie:
     """Per depth, from none to ORDER bytes of context: the grams seen, each with the log10
-    probability of its last byte; and the contexts, each with the log10 cost of leaving it."""
+    probability of its last byte; the contexts, each with the log10 cost of leaving it; and
+    whether these are all of the depth."""
 
     grams: list[np.ndarray]
     seen: list[np.ndarray]
     contexts: list[np.ndarray]
     escapes: list[np.ndarray]
+    whole: list[bool]
 
-    @classmethod
-    def build(cls, counts: list[tuple[np.ndarray, np.ndarray]]) -> ContextTrie:
-        """From each depth's grams, in order, and their counts."""
-        trie = cls([], [], [], [])
-        for depth, (grams, n) in enumerate(counts):
-            contexts, owner = np.unique(grams >> np.uint64(8), return_inverse=True)
-            total, distinct = np.bincount(owner, n), np.bincount(owner)
-            # Half a count of every byte seen goes to those unseen.
-            escape = distinct / (2 * total)
-            shorter = 10 ** trie.look_up(grams & np.uint64((1 << 8 * depth) - 1), depth - 1)
-            excluded = np.bincount(owner, shorter, len(contexts))
-            trie.grams.append(grams)
-            trie.seen.append(np.log10((n - 0.5) / total[owner]).astype(np.float32))
-            trie.contexts.append(contexts)
-            trie.escapes.append(np.log10(escape / np.maximum(1 - excluded, 1e-9)).astype(np.float32))
-        return trie
-
-    def look_up(self, grams: np.ndarray, depth: int) -> np.ndarray:
-        """log10 probability of each gram's last byte after ``depth`` bytes of context."""
-        result = np.zeros(len(grams))
+    def look_up(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """log10 probability of each gram's last byte, and at how many depths, from the
+        deepest, the context is not held here. The probability is then that of the rest."""
+        result, missing = np.zeros(len(grams)), np.zeros(len(grams), dtype=np.int64)
         left = np.arange(len(grams))
-        for d in range(depth, -1, -1):
+        for d in range(ORDER, -1, -1):
             key = grams[left] & np.uint64((1 << 8 * (d + 1)) - 1)
             found, value = _find(self.grams[d], self.seen[d], key)
             result[left] += value
             left, key = left[~found], key[~found]
-            result[left] += _find(self.contexts[d], self.escapes[d], key >> np.uint64(8))[1]
+            held, value = _find(self.contexts[d], self.escapes[d], key >> np.uint64(8))
+            result[left] += value
+            if not self.whole[d]:
+                missing[left[~held]] += 1
         result[left] -= np.log10(256)
-        return result
+        return result, missing
 
 
 def _find(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -139,28 +129,75 @@ def _find(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> tuple[np.
     return found, np.where(found, values[at], 0)
 
 
-def fit_trie(training: DataFrame) -> ContextTrie:
-    """The trie of all texts of ``training``. Each depth keeps its grams down to the least
-    power-of-two count at which no more than MAX_NODES remain."""
+def _key(depth: Column, value: Column) -> Column:
+    """Names a gram in the table; its bitwise complement names a context."""
+    return F.shiftleft(depth.cast("long"), 48).bitwiseOR(value)
+
+
+def _last_bytes(value: Column, n: Column) -> Column:
+    return value.bitwiseAND(F.call_function("shiftleft", F.lit(1).cast("long"), (8 * n).cast("int")) - 1)
+
+
+def fit_trie(training: DataFrame) -> tuple[ContextTrie, DataFrame]:
+    """The trie of all texts of ``training``: its frequent contexts, and the table (key, log)
+    of all. Each depth holds whole contexts, down to the least power-of-two count at which no
+    more than MAX_NODES nodes remain; a context is held only if its shorter ones are."""
     full = _counted(training, "contexts")
     depths = F.explode(F.array(*(F.struct(F.lit(d).alias("depth"), F.col("value").bitwiseAND(
         F.lit((1 << 8 * (d + 1)) - 1)).alias("value")) for d in range(ORDER + 1))))
-    nodes = stored(full.select(depths.alias("node"), "n").groupBy("node.depth", "node.value")
-                   .agg(F.sum("n").alias("n")), "trie")
-    histogram = nodes.groupBy("depth", F.floor(F.log2("n")).alias("power")).count().collect()
-    counts = []
+    nodes = stored(full.select(depths.alias("node"), "n").groupBy("node.depth", "node.value").agg(F.sum("n").alias("n"))
+                   .withColumn("context", F.shiftrightunsigned("value", 8)), "trie-counts")
+    totals = nodes.groupBy("depth", "context").agg(F.sum("n").alias("total"), F.count(F.lit(1)).alias("kinds"))
+    seen = stored(nodes.join(totals, ["depth", "context"]).select(
+        "depth", "context", "value", "total", "kinds", F.log10((F.col("n") - 0.5) / F.col("total")).alias("log")), "trie-grams")
+    # A byte seen after a context was also seen after the next shorter one.
+    shorter = seen.select((F.col("depth") + 1).alias("depth"), F.col("value").alias("suffix"),
+                          F.pow(F.lit(10.0), "log").alias("chance"))
+    excluded = F.sum(F.coalesce("chance", F.lit(1 / 256)))
+    # Half a count of every byte seen goes to those unseen.
+    escape = F.col("kinds") / (2 * F.col("total")) / F.greatest(1 - F.col("excluded"), F.lit(1e-9))
+    left = stored(seen.withColumn("suffix", _last_bytes(F.col("value"), F.col("depth"))).join(
+        shorter, ["depth", "suffix"], "left").groupBy("depth", "context", "total", "kinds").agg(
+        excluded.alias("excluded")).select("depth", "context", "total", F.log10(escape).alias("log")), "trie-contexts")
+
+    histogram = seen.groupBy("depth", F.floor(F.log2("total")).alias("power")).count().collect()
+    trie, least = ContextTrie([], [], [], [], []), 1
     for depth in range(ORDER + 1):
-        room, least = MAX_NODES, 1
+        room = MAX_NODES
         for power, rows in sorted(((r["power"], r["count"]) for r in histogram if r["depth"] == depth), reverse=True):
             room -= rows
             if room < 0:
-                least = 2 << power
+                least = max(least, 2 << power)
                 break
-        kept = nodes.where((F.col("depth") == depth) & (F.col("n") >= least)).select("value", "n").toArrow()
-        values = np.asarray(kept.column("value")).view(np.uint64)
-        order = np.argsort(values)
-        counts.append((values[order], np.asarray(kept.column("n"))[order]))
-    return ContextTrie.build(counts)
+        for table, name, keys, logs in ((seen, "value", trie.grams, trie.seen), (left, "context", trie.contexts, trie.escapes)):
+            kept = table.where((F.col("depth") == depth) & (F.col("total") >= least)).select(
+                name, F.col("log").cast("float").alias("log")).toArrow()
+            values = np.asarray(kept.column(name)).view(np.uint64)
+            order = np.argsort(values)
+            keys.append(values[order])
+            logs.append(np.asarray(kept.column("log"))[order])
+        trie.whole.append(least == 1)
+    return trie, seen.select(_key(F.col("depth"), F.col("value")).alias("key"), "log").union(
+        left.select(F.bitwise_not(_key(F.col("depth"), F.col("context"))), "log"))
+
+
+def _from_table(asked: DataFrame, table: DataFrame) -> DataFrame:
+    """(row, score) for the grams (row, word, missing, times, score) of which tasks miss the
+    ``missing`` deepest contexts; ``score`` is the log10 probability without those."""
+    depth = F.explode(F.sequence(ORDER + 1 - F.col("missing"), F.lit(ORDER))).alias("depth")
+    steps = asked.select("word", "missing").distinct().select("word", depth)
+    gram = _last_bytes(F.col("word"), F.col("depth") + 1)
+    keys = steps.select("word", "depth", F.explode(F.array(
+        _key(F.col("depth"), gram), F.bitwise_not(_key(F.col("depth"), F.shiftrightunsigned(gram, 8))))).alias("key"))
+    known = keys.join(table, "key").groupBy("word").agg(
+        F.max(F.when(F.col("key") >= 0, F.struct("depth", "log"))).alias("match"),
+        F.collect_list(F.when(F.col("key") < 0, F.struct("depth", "log"))).alias("contexts"))
+    # Contexts deeper than the longest match are left on the way to it.
+    left = F.aggregate(F.filter("contexts", lambda c: c["depth"] > F.coalesce("match.depth", F.lit(-1))),
+                       F.lit(0.0), lambda total, c: total + c["log"])
+    known = known.select("word", left.alias("left"), F.col("match.log").alias("found"))
+    return asked.join(known, "word", "left").select("row", (F.col("times") * (
+        F.coalesce("left", F.lit(0.0)) + F.coalesce("found", "score"))).alias("score"))
 
 
 def score_documents(docs: DataFrame, training: DataFrame) -> DataFrame:
@@ -172,7 +209,7 @@ def score_documents(docs: DataFrame, training: DataFrame) -> DataFrame:
     tokens with c > 0. A null text counts as empty: it is its end alone. An empty
     ``training`` gives every byte the same probability.
     """
-    trie = fit_trie(training)
+    trie, table = fit_trie(training)
     counts = _counted(training, "words")
     total, kinds = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     norm = float(np.log10(total + 0.1 * (kinds + 1)))
@@ -193,27 +230,43 @@ def score_documents(docs: DataFrame, training: DataFrame) -> DataFrame:
                 found, log = _find(known, logs, token)
                 grams, first = _context_grams(words)
                 distinct, back = np.unique(grams, return_inverse=True)
-                score = np.add.reduceat(trie.look_up(distinct, ORDER)[back], first[:-1]) if n else np.zeros(0)
-                # One row per document with what is known here, and one per rarer token.
+                value, missing = trie.look_up(distinct)
+                score = np.add.reduceat(np.where(missing > 0, 0, value)[back], first[:-1]) if n else np.zeros(0)
+                # One row per document with what is known here, one per rarer token, and one
+                # per document and gram of a rarer context.
                 rare, of = token[~found], owner[~found]
+                at = np.flatnonzero(missing[back])
+                text = np.searchsorted(first, at, side="right") - 1
+                asked, times = np.unique(text * len(distinct) + back[at], return_counts=True)
+                text, gram = np.divmod(asked, max(len(distinct), 1))
                 extra = len(rare)
                 row = np.asarray(chunk.column("row"))
+                none, more = np.zeros(extra + len(gram), np.int64), np.zeros(extra + n, np.int64)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate([row, row[of]])),
-                     pa.array(np.concatenate([mix(row.view(np.uint64)).view(np.int64), rare])),
-                     pa.concat_arrays([chunk.column("doc_id"), pa.nulls(extra, pa.int64())]),
-                     pa.array(np.concatenate([words.counts + 1, np.zeros(extra, np.int64)])),
-                     pa.array(np.concatenate([np.bincount(owner[found], minlength=n), np.zeros(extra, np.int64)])),
-                     pa.array(np.concatenate([np.bincount(owner, log, n), np.zeros(extra)])),
-                     pa.array(np.concatenate([score, np.zeros(extra)]))],
-                    ["row", "word", "doc_id", "n_tokens", "n_known", "log", "score"])
+                    [pa.array(np.concatenate([row, row[of], row[text]])),
+                     pa.array(np.concatenate([mix(row.view(np.uint64)).view(np.int64), rare, distinct[gram].view(np.int64)])),
+                     pa.concat_arrays([chunk.column("doc_id"), pa.nulls(len(none), pa.int64())]),
+                     pa.array(np.concatenate([words.counts + 1, none])),
+                     pa.array(np.concatenate([np.bincount(owner[found], minlength=n), none])),
+                     pa.array(np.concatenate([np.bincount(owner, log, n), none])),
+                     pa.array(np.concatenate([score, np.zeros(extra), value[gram]])),
+                     pa.array(np.concatenate([more, missing[gram]])), pa.array(np.concatenate([more, times]))],
+                    ["row", "word", "doc_id", "n_tokens", "n_known", "log", "score", "missing", "times"])
     parts = docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row")).mapInArrow(
-        run, "row long, word long, doc_id long, n_tokens long, n_known long, log double, score double")
+        run, "row long, word long, doc_id long, n_tokens long, n_known long, log double, score double, "
+             "missing long, times long")
+    if not all(trie.whole):
+        parts = stored(parts, "scores")
+        asked = parts.where("missing > 0")
+        parts = parts.where("missing = 0")
     rare = F.col("n_tokens") == 0
     count = F.when(rare, F.coalesce("n", F.lit(0)))
     joined = parts.join(counts.withColumnRenamed("value", "word"), "word", "left").select(
         "row", "doc_id", "n_tokens", "score", F.when(rare, (count > 0).cast("long")).otherwise(F.col("n_known")).alias("n_known"),
         F.when(rare, F.log10(count + 0.1)).otherwise(F.col("log")).alias("log"))
+    if not all(trie.whole):
+        joined = joined.unionByName(_from_table(asked, table).withColumns(
+            {"n_tokens": F.lit(0), "n_known": F.lit(0), "log": F.lit(0.0)}), allowMissingColumns=True)
     return joined.groupBy("row").agg(
         F.max("doc_id").alias("doc_id"), F.sum("n_tokens").alias("n_tokens"), F.sum("n_known").alias("n_known"),
         F.lit(int(total)).cast("long").alias("train_tokens"),

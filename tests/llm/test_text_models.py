@@ -105,3 +105,12 @@ def test_leaks_of_excerpts_and_light_edits(spark):
     short = long[:22]
     texts = [" ".join(short[:10] + between + short[11:]) for between in (["edited"], [], ["twice", "edited"])]
     assert leaks(spark, " ".join(short), texts) == {0, 1, 2}
+
+
+def test_scores_do_not_depend_on_what_tasks_hold(spark, monkeypatch):
+    docs = corpus.frame(spark)
+    training = docs.where("doc_id % 3 != 0")
+    want = {r.doc_id: r.score for r in lm_scoring.score_documents(docs, training).collect()}
+    monkeypatch.setattr(lm_scoring, "MAX_NODES", 60)
+    got = {r.doc_id: r.score for r in lm_scoring.score_documents(docs, training).collect()}
+    assert got.keys() == want.keys() and all(math.isclose(got[d], want[d], rel_tol=1e-5) for d in want)
