@@ -8,6 +8,10 @@ the members and not with their pairs. The centre is the member that has most com
 all bands: among edited copies that is the one closest to the original, to which the
 others are closer than to each other. Candidates are confirmed on full shingle sets.
 
+Where a bucket's members are not all in one component after that, those outside its largest
+one become centres too, some in each round, until every pair of the bucket is either in one
+component or has been compared.
+
 Documents with equal shingle sets are one node from the start, however many there are.
 """
 
@@ -28,6 +32,9 @@ from lambdacart.operators.joins import broadcast_if_small
 # At a similarity of 0.8, 40 bands of 6 bins miss a pair with probability (1 - 0.8^6)^40 = 5e-6.
 BANDS = 40
 BAND_BINS = 6
+# So many members of a bucket become centres in the first round after the stars, and GROWTH times as many in each next.
+CENTRES = 64
+GROWTH = 4
 _EMPTY = np.uint64(2**64 - 1)
 
 
@@ -118,16 +125,48 @@ def _confirm(shingle_words: int, percent: int):
     return run
 
 
-def candidate_stars(nodes: DataFrame) -> DataFrame:
-    """Distinct pairs (a, b) of ``nodes`` (node, bands): each bucket's members with its centre."""
+def candidate_stars(nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Distinct pairs (a, b) of ``nodes`` (node, bands): each bucket's members with its centre.
+    And (bucket, node) for the members that are no centre, where there are at least two."""
     banded = nodes.select("node", F.explode("bands").alias("bucket"))
     shared = banded.groupBy("bucket").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
     members = stored(banded.join(shared, "bucket"), "buckets")
     company = members.groupBy("node").agg(F.sum("members").alias("company"))
     ranked = members.join(company, "node").select("bucket", "node", "company")
     centre = ranked.groupBy("bucket").agg(F.max(F.struct("company", "node")).getField("node").alias("centre"))
-    return members.join(centre, "bucket").where("node != centre").select(
-        F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")).distinct()
+    rays = stored(members.join(centre, "bucket").where("node != centre"), "rays")
+    return _pairs(rays, "node", "centre"), rays.where("members > 2").select("bucket", "node")
+
+
+def _pairs(rows: DataFrame, one: str, other: str) -> DataFrame:
+    return rows.select(F.least(one, other).alias("a"), F.greatest(one, other).alias("b")).distinct()
+
+
+def _more_candidates(rest: DataFrame, groups: DataFrame, centres: int) -> tuple[DataFrame, DataFrame]:
+    """Pairs across components within the buckets of ``rest`` (bucket, node), for about
+    ``centres`` members of each; and what is left of ``rest`` without those."""
+    placed = rest.join(broadcast_if_small(groups, label="components"), "node", "left").withColumn(
+        "component", F.coalesce("component", "node"))
+    sizes = placed.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("size"))
+    mixed = sizes.groupBy("bucket").agg(F.max(F.struct("size", "component")).alias("largest"),
+                                        F.sum("size").alias("members")).where("members > largest.size")
+    draw = F.pmod(F.xxhash64("node", "bucket", F.lit(centres)), F.lit(1 << 20)) / float(1 << 20)
+    chosen = (F.col("component") != F.col("largest.component")) & (
+        draw * (F.col("members") - F.col("largest.size")) < centres)
+    open_ = stored(placed.join(mixed, "bucket").select("bucket", "node", "component", chosen.alias("chosen")), "open-buckets")
+    centre = open_.where("chosen").select("bucket", F.col("node").alias("centre"), F.col("component").alias("own"))
+    across = open_.join(broadcast_if_small(centre, label="centres"), "bucket").where("component != own")
+    return _pairs(across, "node", "centre"), open_.where("not chosen").select("bucket", "node")
+
+
+def _links(keyed: DataFrame, pairs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """The ``pairs`` of text keys whose texts in ``keyed`` are alike enough."""
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("text_key")).distinct()
+    texts = keyed.select("text_key", "text").join(broadcast_if_small(wanted, label="candidate texts"), "text_key",
+                                                  "left_semi").groupBy("text_key").agg(F.first("text").alias("text"))
+    both = (pairs.join(texts.withColumnRenamed("text_key", "a"), "a")
+            .join(texts.select(F.col("text_key").alias("b"), F.col("text").alias("other_text")), "b"))
+    return stored(both.mapInArrow(_confirm(shingle_words, percent), "a long, b long"), "links")
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -146,16 +185,20 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     # One node per distinct shingle set; its least text key names it.
     nodes = stored(signed.where("n_shingles > 0").groupBy("shingles").agg(
         F.min("text_key").alias("node"), F.min("doc_id").alias("first_id"), F.first("bands").alias("bands")), "nodes")
-    pairs = stored(candidate_stars(nodes), "candidates")
-
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("text_key")).distinct()
-    texts = keyed.select("text_key", "text").join(broadcast_if_small(wanted, label="candidate texts"), "text_key",
-                                                  "left_semi").groupBy("text_key").agg(F.first("text").alias("text"))
-    both = (pairs.join(texts.withColumnRenamed("text_key", "a"), "a")
-            .join(texts.select(F.col("text_key").alias("b"), F.col("text").alias("other_text")), "b"))
-    links = stored(both.mapInArrow(_confirm(shingle_words, percent), "a long, b long"), "links")
+    pairs, rest = candidate_stars(nodes)
+    tried = pairs = stored(pairs, "candidates")
+    links = _links(keyed, pairs, shingle_words, percent)
+    groups, centres = connected_components(links), CENTRES
+    while not rest.isEmpty():
+        pairs, rest = _more_candidates(rest, groups, centres)
+        pairs = stored(pairs.join(tried, ["a", "b"], "left_anti"), "candidates")
+        if not pairs.isEmpty():
+            tried, found = tried.union(pairs), _links(keyed, pairs, shingle_words, percent)
+            if not found.isEmpty():
+                links = links.union(found)
+                groups = connected_components(links)
+        centres *= GROWTH
 
-    groups = connected_components(links)
     grouped = nodes.select("shingles", "node", "first_id").join(
         broadcast_if_small(groups, label="components"), "node", "left").withColumn(
         "component", F.coalesce("component", "node"))

@@ -48,6 +48,14 @@ def test_near_duplicates_equal_brute_force(spark, k):
     assert all(r.n_shingles == len(sets[r.doc_id]) and r.kept == (r.component_id == r.doc_id) for r in got)
 
 
+def test_partners_among_texts_of_one_template(spark):
+    # Partners share 905 of 1103 words (0.82), all others 880 of 1128 (0.78).
+    rows = [(i, " ".join([f"all{k}" for k in range(880)] + [f"pair{i // 2}-{k}" for k in range(25)]
+                         + [f"own{i}-{k}" for k in range(99)]), "en", "s", 1) for i in range(300)]
+    got = near_dedup.near_duplicates(corpus.frame(spark, rows), 1, 80).collect()
+    assert {r.doc_id: r.component_id for r in got} == {i: i - i % 2 for i in range(300)}
+
+
 def test_keeping_one_of_each(spark):
     text = " ".join(f"w{i}" for i in range(50))
     rows = [(i, text, "en", "s", 1) for i in range(300)] + [(None, text, "en", "s", 1), (None, "alone", "en", "s", 1),
