@@ -7,9 +7,8 @@ The word of the least rank is sampled, and the fingerprint notes a code of the w
 its step. Two texts agree in a sample with a probability equal to the sum of the lesser
 weights over the sum of the greater ones.
 
-Words are dealt to GROUPS groups by hash, and each group is sampled PER_GROUP times, so a
-word costs PER_GROUP draws and not one for every code. Everything is built from SQL
-functions.
+Every sample is drawn over all words of the text, so a word costs SAMPLES draws. Everything
+is built from SQL functions.
 """
 
 from __future__ import annotations
@@ -19,10 +18,8 @@ from pyspark.sql import functions as F
 
 from lambdacart.llm.tables import WHITE_SPACE
 
-GROUPS = 8
-PER_GROUP = 8
+SAMPLES = 64
 CODE_DIGITS = 4
-NO_WORD = "0" * CODE_DIGITS
 
 
 def _ranked(words: DataFrame, keep: list[str], n: int) -> DataFrame:
@@ -34,9 +31,8 @@ def _ranked(words: DataFrame, keep: list[str], n: int) -> DataFrame:
 
     # A row for each sample, and a projection for each step: short code that the JVM compiles.
     weights = [f"weight{i}" for i in range(n)]
-    samples = words.select(*keep, "word", *weights, F.explode(F.array(*map(F.lit, range(PER_GROUP)))).alias("sample"))
-    drawn = samples.select(*keep, *weights, F.xxhash64("word", "sample").alias("h"),
-                           (F.pmod("word", F.lit(GROUPS)) * PER_GROUP + F.col("sample")).cast("int").alias("place"))
+    samples = words.select(*keep, "word", *weights, F.explode(F.array(*map(F.lit, range(SAMPLES)))).alias("place"))
+    drawn = samples.select(*keep, *weights, F.xxhash64("word", "place").alias("h"), "place")
     # The texts share a word's draws; only the step depends on its weight.
     drawn = drawn.select("*", (-F.ln(uniform(0) * uniform(13))).alias("r"),
                          (F.shiftrightunsigned("h", 52) / 4096.0).alias("b"),
@@ -56,9 +52,8 @@ def _ranked(words: DataFrame, keep: list[str], n: int) -> DataFrame:
 def fingerprints(rows: DataFrame, key: list[str], texts: list[str]) -> DataFrame:
     """``key`` and the columns ``texts`` of ``rows``, each text replaced by its fingerprint.
 
-    Each row's key must be its own. The fingerprint is a string of GROUPS * PER_GROUP
-    hexadecimal codes, zeros for a group without words. A null text and one without words
-    count as one empty word. Texts of one row that share words cost little more than one.
+    Each row's key must be its own. The fingerprint is a string of SAMPLES
+    hexadecimal codes. A null text and one without words count as one empty word. Texts of one row that share words cost little more than one.
     If the rows are already partitioned by one of the ``key`` columns, nothing is shuffled.
     """
     named = rows.select(*key, F.posexplode(F.array(*(F.coalesce(t, F.lit("")) for t in texts))).alias("which", "text"))
@@ -76,19 +71,17 @@ def fingerprints(rows: DataFrame, key: list[str], texts: list[str]) -> DataFrame
     codes = least.select(*key, *(F.struct("place", code(f"ranked{i}").alias("code")).alias(t)
                                  for i, t in enumerate(texts))).groupBy(*key).agg(
         *(F.map_from_entries(F.collect_list(t)).alias(t) for t in texts))
-    places = F.sequence(F.lit(0), F.lit(GROUPS * PER_GROUP - 1))
+    places = F.sequence(F.lit(0), F.lit(SAMPLES - 1))
 
     def joined(codes: str) -> Column:
-        return F.array_join(F.transform(places, lambda i: F.coalesce(F.try_element_at(codes, i), F.lit(NO_WORD))), "")
+        return F.array_join(F.transform(places, lambda i: F.element_at(codes, i)), "")
     return codes.select(*key, *(joined(t).alias(t) for t in texts))
 
 
 def likeness(a: str, b: str) -> Column:
-    """Share of samples in which two fingerprints agree, of those where either has a word: an
-    estimate of the texts' weighted Jaccard similarity."""
+    """Share of samples in which two fingerprints agree: an estimate of the texts' weighted
+    Jaccard similarity."""
     def code(fingerprint: str, i: Column) -> Column:
         return F.substring(F.col(fingerprint), i * CODE_DIGITS + 1, F.lit(CODE_DIGITS))
-    places = F.sequence(F.lit(0), F.lit(GROUPS * PER_GROUP - 1))
-    same = F.size(F.filter(places, lambda i: (code(a, i) == code(b, i)) & (code(a, i) != NO_WORD)))
-    used = F.size(F.filter(places, lambda i: (code(a, i) != NO_WORD) | (code(b, i) != NO_WORD)))
-    return same / used.cast("double")
+    places = F.sequence(F.lit(0), F.lit(SAMPLES - 1))
+    return F.size(F.filter(places, lambda i: code(a, i) == code(b, i))) / float(SAMPLES)
