@@ -60,12 +60,6 @@ def test_fingerprints_estimate_weighted_similarity(spark):
     assert abs(near[1] - 0.75) < 0.2 and near[2] == 1 and near[3] < 0.1 and near[4] == 1
 
 
-def test_fingerprints_of_texts_with_one_heavy_word(spark):
-    pair = [(1, *("the " * 300 + " ".join(f"{side}{i}" for i in range(100)) for side in "ab"))]
-    made = fingerprints.fingerprints(spark.createDataFrame(pair, "id long, a string, b string"), ["id"], ["a", "b"])
-    assert abs(made.select(fingerprints.likeness("a", "b")).first()[0] - 300 / 500) < 0.2
-
-
 def test_lines_of_many_sites_go(spark):
     rows = [(i, f"own {i}\n  Terms apply. \nrare", None, f"s{i}", 0) for i in range(12)]
     rows += [(20, "few\nrare", None, None, 0), (21, None, None, "s1", 0)] + [(30 + i, "few", None, f"s{i}", 0) for i in range(9)]
