@@ -6,11 +6,13 @@ tables, and returns one row per document unless it says otherwise.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lambdacart.llm import (decontamination, fingerprints, language, line_dedup, lm_scoring, mixing, near_dedup,
-                            sharding, substring_dedup, toxicity)
+                            sharding, substring_dedup, subwords, toxicity, whitening)
 from lambdacart.llm.tables import read_table, stored
 
 N_SHARDS = 8
@@ -126,3 +128,23 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the words of 20-word runs that also start earlier."""
     cut = substring_dedup.remove_repeats(documents(spark, folder), min_words=20)
     return cut.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The eight strongest whitened components of every embedding: one row for each of them."""
+    table = read_table(spark, folder, "embeddings").select("vec_id", "embedding")
+    white = whitening.whiten(table, whitening.quantised(F.col("embedding")))
+    return white.select("row.vec_id", "n", "deviation", "explained", "identity_error",
+                        F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id", (F.col("place") + 1).alias("component"), "n", "deviation", "whitened",
+        F.get("explained", "place").alias("explained"), "identity_error")
+
+
+def subword_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Number and digest of every document's subword ids, and the digest of the text they spell.
+    The vocabulary is ``piece_bpe_32k.model`` in the folder that TOKENIZER_DIR names."""
+    vocabulary = subwords.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    spelled = subwords.decode_ids(subwords.encode_texts(documents(spark, folder), vocabulary), vocabulary)
+    return spelled.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                          F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+                          F.sha2("text", 256).alias("decoded_sha256"))
