@@ -29,7 +29,7 @@ from lambdacart.llm.words import text_chunks
 BLANK = "▁"  # stands for a space within pieces
 # Words up to so many characters are remembered, and so many of them at a time.
 KNOWN_WORD_CHARS = 64
-KNOWN_WORDS = 1 << 19
+KNOWN_WORDS = 1 << 18
 
 
 @dataclass(frozen=True, eq=False)
@@ -97,6 +97,8 @@ class Encoder:
 
     def _fits(self, before: str, piece: str) -> bool:
         """Whether ``piece`` can follow ``before`` (or, if that is empty, stand first)."""
+        if len(self._compatible) >= KNOWN_WORDS:
+            self._compatible.clear()
         fits = self._compatible[before, piece] = self.merge(before + piece) == ([before, piece] if before else [piece])
         return fits
 
@@ -189,18 +191,34 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 def decode_ids(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """``encoded`` with the column ``text`` that its column ``ids`` spells; a list that is null
-    or empty spells an empty text. The blank that encoding puts before a text is taken off."""
-    spelling = {i: piece.replace(BLANK, " ").encode() for piece, i in vocabulary.ids.items()}
-    spelling |= {i: bytes([b]) for b, i in enumerate(vocabulary.byte_ids)}
-    shared = encoded.sparkSession.sparkContext.broadcast(spelling)
+    or empty spells an empty text. The blank that encoding puts before a text is taken off.
+    Ids that the vocabulary lacks spell nothing, and bytes that are no UTF-8 a replacement mark."""
+    spelling = [b""] * (1 + max([*vocabulary.ids.values(), *vocabulary.byte_ids]))
+    for piece, i in vocabulary.ids.items():
+        spelling[i] = piece.replace(BLANK, " ").encode()
+    for value, i in enumerate(vocabulary.byte_ids):
+        spelling[i] = bytes([value])
+    size = len(spelling)
+    # After the pieces, and one that spells nothing, come the same pieces as they begin a text.
+    shared = encoded.sparkSession.sparkContext.broadcast([*spelling, b"", *(s.removeprefix(b" ") for s in spelling), b""])
     kept = [c for c in encoded.columns if c != "text"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        spell = shared.value
+        pieces = pa.array(shared.value, pa.large_binary())
         for batch in batches:
-            texts = [b"".join(spell.get(i, b"") for i in ids or ()).removeprefix(b" ").decode("utf-8", "replace")
-                     for ids in batch.column("ids").to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(c) for c in kept] + [pa.array(texts, pa.string())],
-                                             [*kept, "text"])
+            lists = batch.column("ids")
+            lengths = lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
+            ends = np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
+            ids = lists.flatten().fill_null(size).to_numpy(zero_copy_only=False)
+            known = np.where((ids >= 0) & (ids < size), ids, size)
+            known[ends[:-1][lengths > 0]] += size + 1
+            spelled = pieces.take(pa.array(known))
+            places = np.frombuffer(spelled.buffers()[1], dtype=np.int64)[:len(known) + 1] if len(known) else np.zeros(1, np.int64)
+            texts = pa.Array.from_buffers(pa.large_binary(), len(lists), [None, pa.py_buffer(places[ends]), spelled.buffers()[2]])
+            try:
+                texts = texts.cast(pa.string())
+            except pa.ArrowInvalid:
+                texts = pa.array([t.as_py().decode("utf-8", "replace") for t in texts], pa.string())
+            yield pa.RecordBatch.from_arrays([batch.column(c) for c in kept] + [texts], [*kept, "text"])
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in encoded.schema if f.name != "text")
     return encoded.select(*(f"`{c}`" for c in kept)).mapInArrow(run, f"{schema}, text string")

@@ -47,6 +47,14 @@ def test_tables_round_trip(spark):
     assert subwords.encode_texts(docs.limit(0), vocabulary).count() == 0
 
 
+def test_decoding_odd_ids(spark):
+    vocabulary = subwords.read_vocabulary(MODEL)
+    byte, word = vocabulary.byte_ids, vocabulary.ids["▁the"]
+    rows = [(1, [word, word]), (2, []), (3, None), (4, [10 ** 6, word, -1, None]), (5, [byte[0xC3], word]), (6, [byte[65]])]
+    got = subwords.decode_ids(spark.createDataFrame(rows, "doc_id long, ids array<int>"), vocabulary)
+    assert {r.doc_id: r.text for r in got.collect()} == {1: "the the", 2: "", 3: "", 4: " the", 5: "\ufffd the", 6: "A"}
+
+
 def test_other_models_are_refused(tmp_path):
     path = tmp_path / "empty.model"
     path.write_bytes(b"")
