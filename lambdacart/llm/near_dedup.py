@@ -8,9 +8,11 @@ the members and not with their pairs. The centre is the member that has most com
 all bands: among edited copies that is the one closest to the original, to which the
 others are closer than to each other. Candidates are confirmed on full shingle sets.
 
-Where a bucket's members are not all in one component after that, those outside its largest
-one become centres too, some in each round, until every pair of the bucket is either in one
-component or has been compared.
+A bucket whose members are not all in one component after that may still hold links across
+components. They are found through the members' rarest shingles. Two sets that are alike
+enough share one that comes early in both when shingles are ordered by how many members have
+them, and enough must be left behind it in both. Edited copies of one text begin with the
+shingles of their own edits, so they meet few others, however many copies there are.
 
 Documents with equal shingle sets are one node from the start, however many there are.
 """
@@ -21,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lambdacart.llm.graph import connected_components
@@ -32,9 +34,6 @@ from lambdacart.operators.joins import broadcast_if_small
 # At a similarity of 0.8, 40 bands of 6 bins miss a pair with probability (1 - 0.8^6)^40 = 5e-6.
 BANDS = 40
 BAND_BINS = 6
-# So many members of a bucket become centres in the first round after the stars, and GROWTH times as many in each next.
-CENTRES = 64
-GROWTH = 4
 _EMPTY = np.uint64(2**64 - 1)
 
 
@@ -142,28 +141,60 @@ def _pairs(rows: DataFrame, one: str, other: str) -> DataFrame:
     return rows.select(F.least(one, other).alias("a"), F.greatest(one, other).alias("b")).distinct()
 
 
-def _more_candidates(rest: DataFrame, groups: DataFrame, centres: int) -> tuple[DataFrame, DataFrame]:
-    """Pairs across components within the buckets of ``rest`` (bucket, node), for about
-    ``centres`` members of each; and what is left of ``rest`` without those."""
+def _shingle_lists(shingle_words: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for chunk in text_chunks(batch):
+                grams, first = shingle_sets(chunk.column("text"), shingle_words)
+                lists = pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(grams.view(np.int64)))
+                yield pa.RecordBatch.from_arrays([chunk.column("text_key"), lists], ["node", "grams"])
+    return run
+
+
+def _texts_of(keyed: DataFrame, wanted: DataFrame) -> DataFrame:
+    """(text_key, text), one row for each key of ``wanted`` (text_key)."""
+    return keyed.select("text_key", "text").join(broadcast_if_small(wanted, label="wanted texts"), "text_key",
+                                                 "left_semi").groupBy("text_key").agg(F.first("text").alias("text"))
+
+
+def _across_components(keyed: DataFrame, rest: DataFrame, groups: DataFrame, shingle_words: int,
+                       percent: int) -> DataFrame:
+    """Every pair (a, b) of different components that may be alike enough, among the members of
+    those buckets of ``rest`` (bucket, node) that hold more than one component."""
     placed = rest.join(broadcast_if_small(groups, label="components"), "node", "left").withColumn(
         "component", F.coalesce("component", "node"))
-    sizes = placed.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("size"))
-    mixed = sizes.groupBy("bucket").agg(F.max(F.struct("size", "component")).alias("largest"),
-                                        F.sum("size").alias("members")).where("members > largest.size")
-    draw = F.pmod(F.xxhash64("node", "bucket", F.lit(centres)), F.lit(1 << 20)) / float(1 << 20)
-    chosen = (F.col("component") != F.col("largest.component")) & (
-        draw * (F.col("members") - F.col("largest.size")) < centres)
-    open_ = stored(placed.join(mixed, "bucket").select("bucket", "node", "component", chosen.alias("chosen")), "open-buckets")
-    centre = open_.where("chosen").select("bucket", F.col("node").alias("centre"), F.col("component").alias("own"))
-    across = open_.join(broadcast_if_small(centre, label="centres"), "bucket").where("component != own")
-    return _pairs(across, "node", "centre"), open_.where("not chosen").select("bucket", "node")
+    mixed = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    nodes = stored(placed.join(mixed, "bucket", "left_semi").select("node", "component").distinct(), "open-nodes")
+
+    texts = _texts_of(keyed, nodes.select(F.col("node").alias("text_key")))
+    grams = stored(texts.mapInArrow(_shingle_lists(shingle_words), "node long, grams array<long>").select(
+        "node", F.size("grams").cast("long").alias("size"), F.explode("grams").alias("gram")), "open-shingles")
+    shared = grams.groupBy("gram").agg(F.count(F.lit(1)).alias("holders")).where("holders > 1")
+    # Shingles of one member only come first in the order, and lead to nobody.
+    ordered = grams.join(shared, "gram").groupBy("node", "size").agg(
+        F.sort_array(F.collect_list(F.struct("holders", "gram"))).alias("grams"))
+    left = F.size("grams") - F.col("place")  # shingles from this one on
+    early = stored(ordered.select("node", "size", "grams", F.posexplode("grams.gram").alias("place", "gram"))
+                   .where(left * 100 >= F.col("size") * percent)
+                   .select("gram", "node", "size", left.cast("long").alias("left")).join(nodes, "node"), "early-shingles")
+
+    # Two sets need so many shingles in common that this many must be left in each.
+    def enough(left: str, size: str, other: str) -> Column:
+        return F.col(left) * (100 + percent) >= (F.col(size) + F.col(other)) * percent
+    meeting = early.groupBy("gram", "component").agg(F.min("size").alias("least"), F.count(F.lit(1)).alias("n")).groupBy(
+        "gram").agg(F.min("least").alias("least"), F.max(F.struct("n", "component")).getField("component").alias("main"),
+                    F.count(F.lit(1)).alias("components")).where("components > 1")
+    met = stored(early.join(meeting, "gram").where(enough("left", "size", "least")), "met-shingles")
+    ours, theirs = (met.select("gram", *(F.col(c).alias(f"{c}_{side}") for c in ("node", "size", "left", "component", "main")))
+                    for side in "ab")
+    pairs = ours.where("component_a != main_a").join(theirs, "gram").where("component_a != component_b").where(
+        enough("left_a", "size_a", "size_b") & enough("left_b", "size_b", "size_a"))
+    return _pairs(pairs, "node_a", "node_b")
 
 
 def _links(keyed: DataFrame, pairs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """The ``pairs`` of text keys whose texts in ``keyed`` are alike enough."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("text_key")).distinct()
-    texts = keyed.select("text_key", "text").join(broadcast_if_small(wanted, label="candidate texts"), "text_key",
-                                                  "left_semi").groupBy("text_key").agg(F.first("text").alias("text"))
+    texts = _texts_of(keyed, pairs.select(F.explode(F.array("a", "b")).alias("text_key")).distinct())
     both = (pairs.join(texts.withColumnRenamed("text_key", "a"), "a")
             .join(texts.select(F.col("text_key").alias("b"), F.col("text").alias("other_text")), "b"))
     return stored(both.mapInArrow(_confirm(shingle_words, percent), "a long, b long"), "links")
@@ -186,18 +217,11 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     nodes = stored(signed.where("n_shingles > 0").groupBy("shingles").agg(
         F.min("text_key").alias("node"), F.min("doc_id").alias("first_id"), F.first("bands").alias("bands")), "nodes")
     pairs, rest = candidate_stars(nodes)
-    tried = pairs = stored(pairs, "candidates")
-    links = _links(keyed, pairs, shingle_words, percent)
-    groups, centres = connected_components(links), CENTRES
-    while not rest.isEmpty():
-        pairs, rest = _more_candidates(rest, groups, centres)
-        pairs = stored(pairs.join(tried, ["a", "b"], "left_anti"), "candidates")
-        if not pairs.isEmpty():
-            tried, found = tried.union(pairs), _links(keyed, pairs, shingle_words, percent)
-            if not found.isEmpty():
-                links = links.union(found)
-                groups = connected_components(links)
-        centres *= GROWTH
+    links = _links(keyed, stored(pairs, "candidates"), shingle_words, percent)
+    groups = connected_components(links)
+    across = stored(_across_components(keyed, rest, groups, shingle_words, percent), "candidates")
+    if not across.isEmpty():
+        groups = connected_components(links.union(_links(keyed, across, shingle_words, percent)))
 
     grouped = nodes.select("shingles", "node", "first_id").join(
         broadcast_if_small(groups, label="components"), "node", "left").withColumn(
