@@ -1,7 +1,7 @@
 """Command line: ``python -m lambdacart <job> ...`` (or the same file through
 spark-submit), with the session configured by the cluster.
 
-  batch-refresh DATA_DIR WAREHOUSE [--format csv]  rebuild every warehouse and serving table
+  batch-refresh DATA_DIR WAREHOUSE [--format csv] [--database NAME]  rebuild every warehouse and serving table
   speed-layer DATA_DIR STORE [--once]   apply the live topic to the live store
   compact STORE                         fold finished live batches into a snapshot
 """
@@ -22,6 +22,7 @@ def main(argv: list[str] | None = None) -> int:
     b.add_argument("warehouse")
     b.add_argument("--format", choices=["parquet", "csv"], default="parquet",
                    help="how the behaviour log and the categories are stored")
+    b.add_argument("--database", help="also give the tables lasting names in this catalog database")
     s = sub.add_parser("speed-layer")
     s.add_argument("data_dir", help="folder with category.parquet and the live topic files")
     s.add_argument("store")
@@ -43,7 +44,9 @@ def main(argv: list[str] | None = None) -> int:
 
     if args.job == "batch-refresh":
         ctx = Context(spark, args.data_dir, input_format=args.format)
-        batch.batch_refresh(ctx, Warehouse(spark, args.warehouse)).show(truncate=False)
+        report = (batch.refresh_named_tables(ctx, args.warehouse, args.database) if args.database
+                  else batch.batch_refresh(ctx, Warehouse(spark, args.warehouse)))
+        report.show(truncate=False)
     elif args.job == "speed-layer":
         ctx = Context(spark, args.data_dir)
         source = args.topic or f"{args.data_dir.rstrip('/')}/live_events.parquet"

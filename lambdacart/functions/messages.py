@@ -27,10 +27,17 @@ def _field_type(v: Column, name: str) -> Column:
     return F.schema_of_variant(_field(v, name))
 
 
+# An innermost JSON object, whatever braces its texts hold.
+_NESTED = r'\{(?:[^{}"]|"(?:[^"\\]|\\.)*")*\}'
+
+
 def _number_as_written(value: Column, v: Column, name: str) -> Column:
-    """The digits of a number field as they stand in the message; the parsed number's text
-    where the first such field of the message is another one, inside a nested object."""
-    token = F.regexp_extract(value, rf'"{name}"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
+    """The digits of a number field as they stand in the message. Objects inside the message,
+    up to three deep, are taken out first, since they may hold a field of the same name."""
+    body = F.regexp_replace(value, r"^\s*\{", "")
+    for _ in range(3):
+        body = F.regexp_replace(body, _NESTED, "0")
+    token = F.regexp_extract(body, rf'"{name}"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
     same = token.try_cast("double") == F.try_variant_get(v, f"$.{name}", "double")
     return F.when(F.coalesce(same, F.lit(False)), token).otherwise(F.try_variant_get(v, f"$.{name}", "string"))
 

@@ -8,6 +8,8 @@ written cleaned log, never from the raw files again.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,7 @@ from lambdacart.operators.topk import order_by_buys
 from lambdacart.functions.epoch import epoch_day
 from lambdacart.plans.context import Context
 from lambdacart.schemas import COUNTERS
+from lambdacart.sources.catalog import name_table
 from lambdacart.sources.tables import Warehouse, read_if_present
 
 # Tables of the batch refresh, in job order.
@@ -113,3 +116,26 @@ def batch_refresh(ctx: Context, wh: Warehouse, serving_root: str | None = None)
                "user_behavior_count_score": profile}
     rows = [(name, written[name].count()) for name in REFRESH_TABLES]
     return spark.createDataFrame(rows, "table_name string, row_count bigint")
+
+
+def refresh_named_tables(ctx: Context, root: str, database: str) -> DataFrame:
+    """``batch_refresh`` into a new folder under ``root``, after which the tables of
+    ``database`` show the new rows; returns (table_name, row_count), counted by name.
+
+    ``user_behavior`` is the kept part of the grouped log under a name of its own, so the
+    cleaned log is written once. Serving snapshots are published by key under
+    ``root/serving`` and keep keys of earlier runs; the named tables hold this run's rows.
+    Folders of earlier runs are left for readers that still use them.
+    """
+    spark, wh = ctx.spark, Warehouse(ctx.spark, f"{root.rstrip('/')}/runs/{uuid.uuid4().hex}")
+    batch_refresh(ctx, wh, f"{root.rstrip('/')}/serving")
+    for name in REFRESH_TABLES:
+        by_day = ["day"] if name in ("user_behavior", "category_behavior") else None
+        if name == "user_behavior":
+            path = f"{wh.path('user_behavior_groups')}/reason={cleaning.KEPT}"
+            columns = wh.read_table("user_behavior_groups").select(*cleaning.CLEAN_COLUMNS, "day").schema
+        else:
+            path, columns = wh.path(name), wh.read_table(name).schema
+        name_table(spark, database, name, path, columns, by_day)
+    rows = [(name, spark.table(f"`{database}`.{name}").count()) for name in REFRESH_TABLES]
+    return spark.createDataFrame(rows, "table_name string, row_count bigint")

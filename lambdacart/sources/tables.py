@@ -9,8 +9,12 @@ query them.
 
 from __future__ import annotations
 
+from functools import reduce
+from urllib.parse import unquote
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lambdacart import schemas
 
@@ -25,26 +29,33 @@ INPUT_SCHEMAS = {
 }
 
 
-def _csv_reader(spark: SparkSession, schema):
-    # Headerless, comma separated, double quoted; a doubled quote escapes a quote.
-    # PERMISSIVE keeps short rows with their trailing fields null.
-    return (spark.read.schema(schema)
-            .option("header", "false")
-            .option("sep", ",")
-            .option("quote", '"')
-            .option("escape", '"')
-            .option("mode", "PERMISSIVE")
-            .option("multiLine", "false"))
+def _read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Headerless, comma separated, double quoted text; a doubled quote escapes a quote, and
+    short rows keep their trailing fields null.
+
+    Files are cut at line ends and read by many tasks. A quoted field may hold line breaks,
+    though, and then its record must not be cut. Such files have a line with an odd number of
+    quotes; they alone are read whole, by one task each.
+    """
+    reader = (spark.read.schema(schema).option("header", "false").option("sep", ",").option("quote", '"')
+              .option("escape", '"').option("mode", "PERMISSIVE"))
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    lines = spark.read.text(path).select("value", F.col("_metadata.file_path").alias("file"))
+    files = lines.groupBy("file").agg(F.max(quotes % 2).alias("broken")).collect()
+    whole, cut = ([r["file"] for r in files if bool(r["broken"]) is broken] for broken in (True, False))
+    parts = [reader.option("multiLine", str(multi).lower()).csv([unquote(f) for f in names])
+             for names, multi in ((cut, False), (whole, True)) if names]
+    return reduce(DataFrame.unionByName, parts) if parts else spark.createDataFrame([], schema)
 
 
 def read_behavior_csv(spark: SparkSession, path: str) -> DataFrame:
     """The raw behaviour log: five text fields, empty fields read as null."""
-    return _csv_reader(spark, schemas.BEHAVIOR_RAW).csv(path)
+    return _read_csv(spark, path, schemas.BEHAVIOR_RAW)
 
 
 def read_category_csv(spark: SparkSession, path: str) -> DataFrame:
-    """The category dimension: code and shelf name, quoted fields may hold commas."""
-    return _csv_reader(spark, schemas.CATEGORY_RAW).csv(path)
+    """The category dimension: code and shelf name, quoted fields may hold commas and line breaks."""
+    return _read_csv(spark, path, schemas.CATEGORY_RAW)
 
 
 # The tables that the shop also exports as CSV, and their readers.
