@@ -69,21 +69,21 @@ def applied_events(resolved: DataFrame) -> DataFrame:
     return event_status(resolved).where(F.col("outcome") == APPLIED)
 
 
-def event_deltas(applied: DataFrame) -> DataFrame:
-    """Increments per (scope, key): each true flag adds one to its counter, for the
+def event_deltas(applied: DataFrame, *by: str) -> DataFrame:
+    """Increments per (scope, key) and the columns ``by``: each true flag adds one to its counter, for the
     event's category name and for its user. Each event becomes two scoped rows
     and one aggregation sums them, combining map-side before its shuffle."""
     scoped = F.explode(F.array(
         F.struct(F.lit("category").alias("scope"), F.col("category_desc").alias("key")),
         F.struct(F.lit("user").alias("scope"), F.col("user_id").alias("key"))))
-    rows = applied.select(scoped.alias("_s"), *FLAG_FIELDS)
-    return rows.groupBy(F.col("_s.scope").alias("scope"), F.col("_s.key").alias("key")).agg(
+    rows = applied.select(scoped.alias("_s"), *by, *FLAG_FIELDS)
+    return rows.groupBy(F.col("_s.scope").alias("scope"), F.col("_s.key").alias("key"), *by).agg(
         *flag_counts())
 
 
-def sum_deltas(deltas: DataFrame) -> DataFrame:
-    """Totals per (scope, key) over any number of delta rows."""
-    return deltas.groupBy("scope", "key").agg(*[F.sum(c).cast("bigint").alias(c) for c in COUNTERS])
+def sum_deltas(deltas: DataFrame, *by: str) -> DataFrame:
+    """Totals per (scope, key) and the columns ``by`` over any number of delta rows."""
+    return deltas.groupBy("scope", "key", *by).agg(*[F.sum(c).cast("bigint").alias(c) for c in COUNTERS])
 
 
 def live_hourly_counts(applied: DataFrame) -> DataFrame:

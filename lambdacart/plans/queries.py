@@ -9,14 +9,16 @@ return what they wrote, read back.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lambdacart.config import new_workspace
+from lambdacart.config import DEFAULT_WINDOW, new_workspace
 from lambdacart.functions.epoch import epoch_day
 from lambdacart.operators import approx, category as cat_ops, cleaning, live as live_ops
 from lambdacart.operators import metrics, scoring, segments, serving, submissions as sub_ops, topk
-from lambdacart.plans import batch
+from lambdacart.plans import batch, service
 from lambdacart.plans.context import Context
 from lambdacart.schemas import COUNTERS, SCORE_COLUMNS
 from lambdacart.sources.tables import Warehouse
@@ -29,6 +31,9 @@ CLEAN_COLUMNS = ("user_id", "item_id", "category_id", "behavior_type", "behavior
 ENRICHED_COLUMNS = ("user_id", "item_id", "category_id", "category_desc", "behavior_type",
                     "behavior_timestamp", "behavior_date")
 
+# The first day that stays live when the day after the log is absorbed.
+ABSORBED_UNTIL = DEFAULT_WINDOW.as_of + dt.timedelta(days=1)
+
 
 def _ctx(spark: SparkSession, data_dir: str) -> Context:
     return Context(spark, data_dir)
@@ -380,7 +385,7 @@ def compact_live_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
     store = run_speed_layer_once(spark, data_dir)
     through = speed_layer.compact_deltas(spark, store)
     snap = spark.read.parquet(f"{store.snapshots}/through={through}")
-    return snap.select("scope", "key", *COUNTERS)
+    return live_ops.sum_deltas(snap)
 
 
 def archive_live_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -464,5 +469,24 @@ def answer_requests_from_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return serving.answer_search_requests(ctx.table("search_requests"), views["category"], views["user"])
 
 
+def _published(spark: SparkSession, data_dir: str) -> tuple[str, LiveStore]:
+    """Serving tables published from the log, and the live store after all of the topic."""
+    root = new_workspace(spark, "service")
+    service.publish_batch(_ctx(spark, data_dir), root)
+    return root, run_speed_layer_once(spark, data_dir)
+
+
+def answer_published_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answers from the published serving tables and the live store, as a lookup service gives them."""
+    root, live = _published(spark, data_dir)
+    return service.answer_requests(spark, root, live, _ctx(spark, data_dir).table("search_requests"))
+
+
+def absorb_live_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The user serving table after the first live day, up to ABSORBED_UNTIL, moved into it."""
+    root, live = _published(spark, data_dir)
+    return service.absorb_days(spark, root, live, ABSORBED_UNTIL).buyers
+
+
 def format_search_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return serving.format_report(answer_search_requests(spark, data_dir))

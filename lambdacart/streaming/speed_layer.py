@@ -112,7 +112,7 @@ def process_batch(batch: DataFrame, batch_id: int, store: LiveStore, cmap_side:
     outcomes = event_status(resolve_category(parse_events(landed), cmap_side)).persist()
     try:
         applied = outcomes.where(F.col("outcome") == APPLIED)
-        event_deltas(applied).write.mode("overwrite").parquet(store.batch_path("deltas", batch_id))
+        event_deltas(applied.withColumn("day", F.to_date("msg_time")), "day").write.mode("overwrite").parquet(store.batch_path("deltas", batch_id))
         # Per-hour increments by broker time; no watermark, so a late message
         # still lands in its own hour.
         live_hourly_counts(applied).write.mode("overwrite").parquet(store.batch_path("hourly", batch_id))
@@ -195,7 +195,7 @@ def compact_deltas(spark: SparkSession, store: LiveStore) -> int | None:
         return through
     later = finished_deltas(spark, store, after=through, through=last)
     parts = later if snap is None else snap.unionByName(later)
-    (sum_deltas(parts).repartitionByRange("scope", "key").sortWithinPartitions("scope", "key")
+    (sum_deltas(parts, "day").repartitionByRange("scope", "key").sortWithinPartitions("scope", "key")
      .write.mode("overwrite").parquet(f"{store.snapshots}/through={last}"))
     (spark.createDataFrame([(last,)], "covers long").write.mode("overwrite")
      .parquet(f"{store.snapshots}/_done/through={last}"))

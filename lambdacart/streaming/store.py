@@ -5,11 +5,12 @@ Layout under one root:
 * ``checkpoint/`` - Spark's streaming checkpoint (offsets and commits).
 * ``archive/topic_partition=P/bucket=K/batch_id=N/`` - every message landed once,
   K being the offset divided by a million.
-* ``deltas/batch_id=N/`` - counter increments per (scope, key) of batch N.
+* ``deltas/batch_id=N/`` - counter increments per (scope, key) and UTC day of broker time of batch N.
 * ``rejects/batch_id=N/`` - rejected and unknown-category messages with a reason.
 * ``hourly/batch_id=N/`` - applied increments per hour of broker time in batch N.
 * ``finished/batch_id=N/`` - a marker written after batch N's outputs.
-* ``snapshots/through=N/`` - live totals of batches 0..N, written by compaction.
+* ``snapshots/through=N/`` - live totals per day of batches 0..N, written by compaction.
+* ``handovers/NAME/`` - increments that a version of the batch tables took over, with their sign turned.
 
 Every per-batch folder is rewritten whole when Spark replays a batch after a
 failure, so replays never double count. One root belongs to one checkpoint: a new
@@ -18,6 +19,7 @@ checkpoint restarts batch ids at 0, so it needs a new root.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,7 +31,7 @@ from lambdacart.schemas import COUNTERS
 from lambdacart.sources.tables import read_if_present
 
 DELTA_SCHEMA = T.StructType(
-    [T.StructField("scope", T.StringType()), T.StructField("key", T.StringType())]
+    [T.StructField("scope", T.StringType()), T.StructField("key", T.StringType()), T.StructField("day", T.DateType())]
     + [T.StructField(c, T.LongType()) for c in COUNTERS])
 
 
@@ -64,6 +66,9 @@ class LiveStore:
     def snapshots(self) -> str:
         return self._p("snapshots")
 
+    def handover_path(self, name: str) -> str:
+        return self._p(f"handovers/{name}")
+
     def batch_path(self, table: str, batch_id: int) -> str:
         return f"{self._p(table)}/batch_id={batch_id}"
 
@@ -126,9 +131,18 @@ def live_hourly_totals(spark: SparkSession, store: LiveStore) -> DataFrame:
     return rows.groupBy("window_start").agg(*[F.sum(c).cast("bigint").alias(c) for c in COUNTERS])
 
 
-def live_totals(spark: SparkSession, store: LiveStore) -> DataFrame:
-    """Live totals per (scope, key): the latest snapshot plus later finished batches."""
+def live_by_day(spark: SparkSession, store: LiveStore, handed_over: Sequence[str] = ()) -> DataFrame:
+    """Live totals per (scope, key, day): the latest snapshot plus later finished batches,
+    without what the hand-overs named in ``handed_over`` took into the batch tables."""
     snap, through = latest_snapshot(spark, store)
-    later = finished_deltas(spark, store, after=through)
-    parts = later if snap is None else snap.select(*DELTA_SCHEMA.names).unionByName(later)
-    return sum_deltas(parts)
+    parts = finished_deltas(spark, store, after=through)
+    if snap is not None:
+        parts = snap.select(*DELTA_SCHEMA.names).unionByName(parts)
+    if handed_over:
+        parts = parts.unionByName(spark.read.schema(DELTA_SCHEMA).parquet(*map(store.handover_path, handed_over)))
+    return sum_deltas(parts, "day").where(" or ".join(f"{c} != 0" for c in COUNTERS))
+
+
+def live_totals(spark: SparkSession, store: LiveStore, handed_over: Sequence[str] = ()) -> DataFrame:
+    """Live totals per (scope, key), see ``live_by_day``."""
+    return sum_deltas(live_by_day(spark, store, handed_over))
