@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from lambdacart.config import DEFAULT_WINDOW, new_workspace
 from lambdacart.functions.epoch import epoch_day
-from lambdacart.operators import approx, category as cat_ops, cleaning, live as live_ops
-from lambdacart.operators import metrics, scoring, segments, serving, submissions as sub_ops, topk
+from lambdacart.operators import affinity, approx, category as cat_ops, cleaning, live as live_ops
+from lambdacart.operators import metrics, prices, scoring, segments, serving, submissions as sub_ops, topk
 from lambdacart.plans import batch, service
 from lambdacart.plans.context import Context
 from lambdacart.schemas import COUNTERS, SCORE_COLUMNS
@@ -127,6 +127,19 @@ def build_user_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return _warehouse(spark, "scores").write_table(ctx.scores, "user_score_merge")
 
 
+def build_user_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every buyer's score by recency, frequency and money spent at the prices in force."""
+    ctx = _ctx(spark, data_dir)
+    return _warehouse(spark, "scores").write_table(prices.rfm_scores(ctx.enriched, ctx.table("item_prices"), ctx.window),
+                                                   "user_rfm_score")
+
+
+def category_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of category names that the same users buy in, with their lift over chance."""
+    baskets = affinity.bought_categories(_ctx(spark, data_dir).enriched)
+    return affinity.category_affinity(_warehouse(spark, "baskets").write_table(baskets, "bought_categories"))
+
+
 def build_user_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     ctx = _ctx(spark, data_dir)
     root = f"{new_workspace(spark, 'serving')}/user_behavior_count_score"

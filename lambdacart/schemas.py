@@ -66,6 +66,13 @@ SERVING_CELL = T.StructType([
     T.StructField("value", T.BinaryType()),
 ])
 
+ITEM_PRICE = T.StructType([
+    T.StructField("price_id", T.LongType()),
+    T.StructField("item_id", _S),
+    T.StructField("valid_from", T.TimestampType()),
+    T.StructField("price_cents", T.LongType()),
+])
+
 # The four behaviour counters, in the order every table carries them.
 COUNTERS = ("pv", "fav", "cart", "buy")
 

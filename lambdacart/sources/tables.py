@@ -26,6 +26,7 @@ INPUT_SCHEMAS = {
     "submissions": schemas.SUBMISSION,
     "search_requests": schemas.SEARCH_REQUEST,
     "serving_cells": schemas.SERVING_CELL,
+    "item_prices": schemas.ITEM_PRICE,
 }
 
 

@@ -9,7 +9,8 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ("behavior_log", "category", "live_events", "submissions", "search_requests", "serving_cells")
+TABLES = ("behavior_log", "category", "live_events", "submissions", "search_requests", "serving_cells",
+          "item_prices")
 
 
 def data_root() -> str:
