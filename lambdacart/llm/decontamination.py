@@ -6,6 +6,9 @@ for as it reads inside a longer sentence or in lower case, where fewer words are
 placeholders stand for is then compared: on one alignment of question and document, most
 values that the question repeats must have become one value of the document each. Otherwise
 the match is put down to a common phrase, and only what matches word for word counts.
+
+Within a list of numbers, units or names every word stands for itself, since any such list
+would otherwise match any other.
 """
 
 from __future__ import annotations
@@ -57,15 +60,25 @@ def template_windows(text: Column, names: str | None = ANYWHERE) -> Column:
         last = F.size(hashes) - WINDOW
         return F.when(last >= 0, F.transform(F.sequence(F.lit(0), F.greatest(last, F.lit(0))), lambda i: F.xxhash64(
             *(F.get(hashes, i + j) for j in range(WINDOW)))))
-    # A one-element array binds the word hashes to a name, so they are worked out once.
-    hashed = F.array(F.transform(template_words(text, names), lambda word: F.xxhash64(word)))
+    # One-element arrays bind words and hashes to a name, so they are worked out once.
+    bound = F.array(F.struct(template_words(text, names).alias("words"), F.split(_trimmed(text), SPACES).alias("written")))
+    hashed = F.transform(bound, lambda b: F.transform(b["words"], lambda word, at: F.xxhash64(
+        F.when(_in_list(b["words"], at), _plain(F.get(b["written"], at))).otherwise(word))))
     return F.get(F.transform(hashed, run), F.lit(0))
 
 
+def _in_list(words: Column, at: Column) -> Column:
+    """Whether the word and two on either side of it are placeholders."""
+    return reduce(Column.__and__, (F.get(words, at + step).isin(NUMBER, UNIT, NAME) for step in (0, 1, -1, 2, -2)))
+
+
+def _plain(word: Column) -> Column:
+    return F.lower(F.regexp_replace(word, r"^[^\p{L}\p{N}]+|[^\p{L}\p{N}]+$", ""))
+
+
 def plain_words(text: Column) -> Column:
     """Words in lower case without the punctuation around them, at the places of ``template_words``."""
-    return F.transform(F.split(_trimmed(text), SPACES), lambda word: F.lower(
-        F.regexp_replace(word, r"^[^\p{L}\p{N}]+|[^\p{L}\p{N}]+$", "")))
+    return F.transform(F.split(_trimmed(text), SPACES), _plain)
 
 
 def _covered(starts: str | Column, length: int) -> Column:

@@ -107,6 +107,15 @@ def test_leaks_of_excerpts_and_light_edits(spark):
     assert leaks(spark, " ".join(short), texts) == {0, 1, 2}
 
 
+def test_lists_of_numbers_and_names(spark):
+    # Made-up lists.
+    numbers = " ".join(map(str, range(50)))
+    others = " ".join(str(7 * i) for i in range(20_000))
+    assert leaks(spark, numbers, [others, f"See: {numbers}.", numbers.replace("20 ", "20, "), "1 " * 60]) == {1, 2}
+    names = "Anna Ben Carl Dora Emil Fritz Gerda Hans Ida Jan"
+    assert leaks(spark, names, ["Karl Lena Max Nora Otto Paul Rita Sven Tina Udo", names]) == {1}
+
+
 def test_scores_do_not_depend_on_what_tasks_hold(spark, monkeypatch):
     docs = corpus.frame(spark)
     training = docs.where("doc_id % 3 != 0")
