@@ -62,11 +62,12 @@ def identify_language(docs: DataFrame, dictionaries: dict[str, bytes], min_margi
     name of equals); ``margin`` the share by which the next one is larger; ``score``, 0 to
     1, the confidence in ``nearest``. ``lang`` is ``nearest``, or ``und`` if the margin is
     below ``min_margin``. A null text or one without a letter is ``und`` in both, with
-    margin and score 0.
+    margin and score 0. Without dictionaries every text is.
     """
     names = sorted(dictionaries)
     if not names:
-        raise ValueError("no labelled text to build language dictionaries from")
+        return docs.select("doc_id", *(F.lit(UNKNOWN).alias(c) for c in ("lang", "nearest")),
+                           *(F.lit(0.0).alias(c) for c in ("margin", "score")))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packers, settings = [], zstandard.ZstdCompressionParameters(**SETTINGS)

@@ -63,6 +63,5 @@ def remove_boilerplate(docs: DataFrame, site: str = "source", min_sites: int = 1
     kept = F.filter(F.transform(_lines("row.text"), lambda line, i: F.when(
         ~F.array_contains("cuts", i), line)), lambda line: line.isNotNull())
     text = F.when(F.col("cuts").isNull(), F.col("row.text")).otherwise(F.array_join(kept, "\n"))
-    return rows.select("row.*", text.alias("cleaned"), F.coalesce(F.size("cuts"), F.lit(0)).alias("removed")).select(
-        *(F.col("cleaned").alias("text") if c == "text" else F.col(f"`{c}`") for c in docs.columns),
-        F.col("removed").alias("lines_removed"))
+    return rows.select(*(text.alias(c) if c == "text" else F.col("row").getField(c).alias(c) for c in docs.columns),
+                       F.coalesce(F.size("cuts"), F.lit(0)).alias("lines_removed"))

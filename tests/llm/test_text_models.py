@@ -67,6 +67,24 @@ def test_lines_of_many_sites_go(spark):
     assert got == {**{i: f"own {i}" for i in range(12)}, 20: "few", 21: None, **{30 + i: "few" for i in range(9)}}
 
 
+def test_boilerplate_with_clashing_columns(spark):
+    rows = [(i, "Terms apply.\nown", None, f"s{i}", 0) for i in range(12)]
+    docs = corpus.frame(spark, rows).selectExpr("*", *(f"'mine' as {c}" for c in ("cleaned", "removed", "cuts", "key", "row")))
+    got = line_dedup.remove_boilerplate(docs, "source", 10)
+    assert got.columns == [*docs.columns, "lines_removed"]
+    assert {tuple(r)[1:2] + tuple(r)[5:] for r in got.select(*got.columns).collect()} == {("", "mine", "mine", "mine", "mine", "mine", 2)}
+
+
+def test_models_without_anything_to_learn_from(spark):
+    docs = corpus.frame(spark)
+    none = spark.createDataFrame([], "doc_id long, toxic int")
+    model = toxicity.fit_toxicity(docs, none)
+    assert {r.score for r in toxicity.score_toxicity(docs, model).collect()} == {0.0}
+    assert toxicity.drop_toxic(docs, model).count() == docs.count()
+    found = language.identify_language(docs, language.fit_dictionaries(docs.limit(0)))
+    assert {r.nearest for r in found.collect()} == {"und"} and found.count() == docs.count()
+
+
 def test_leaks_with_other_numbers(spark):
     item = "A train leaves Rome at 9 and drives 120 km before it stops, then goes on for 120 km and rests"
     benchmark = spark.createDataFrame([(5, item), (6, "too short"), (7, None)], "item_id long, text string")
