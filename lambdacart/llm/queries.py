@@ -11,9 +11,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lambdacart.llm import (decontamination, fingerprints, language, line_dedup, lm_scoring, mixing, near_dedup,
+from lambdacart.llm import (decontamination, language, line_dedup, lm_scoring, mixing, near_dedup,
                             sharding, substring_dedup, subwords, toxicity, whitening)
-from lambdacart.llm.tables import read_table, stored
+from lambdacart.llm.tables import read_table
 
 N_SHARDS = 8
 SOURCE_WEIGHTS = [3, 1, 2]
@@ -70,44 +70,6 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     return near_dedup.near_duplicates(documents(spark, folder), shingle_words=4, percent=80).drop("text_key")
 
 
-def edited_and_next(docs: DataFrame) -> DataFrame:
-    """(next_id, doc_id, n_chars, text, edited), partitioned by next_id.
-
-    The document after a document is the one with the next greater doc_id, and after the
-    last the first. An edited text has its last quarter of characters replaced by as many
-    from the start of the next document.
-    """
-    sizes = docs.select("doc_id", F.coalesce(F.length("text"), F.lit(0)).cast("long").alias("n_chars"))
-    ordered = stored(sharding.shard_by_bytes(sizes, 1, F.lit(1).cast("long")).select("doc_id", "n_chars", "slot"), "order")
-    end = ordered.agg(F.count(F.lit(1)).alias("n")).first()["n"]
-    before = ordered.select(F.col("doc_id").alias("before_id"), F.col("n_chars").alias("before_chars"),
-                            ((F.col("slot") + 1) % F.lit(max(end, 1))).alias("slot"))
-    links = stored(ordered.join(before, "slot").select("doc_id", "before_id", "before_chars"), "neighbours")
-    heads = docs.select("doc_id", "text").join(links, "doc_id").select(
-        F.col("before_id").alias("doc_id"), F.col("doc_id").alias("next_id"), F.col("before_chars").alias("n_chars"),
-        F.substring(F.coalesce("text", F.lit("")), F.lit(1), F.floor(F.col("before_chars") / 4).cast("int")).alias("head"))
-    text = F.coalesce("text", F.lit(""))
-    kept = F.substring(text, F.lit(1), (F.col("n_chars") - F.floor(F.col("n_chars") / 4)).cast("int"))
-    return docs.select("doc_id", "text").join(heads.hint("shuffle_merge"), "doc_id").select(
-        "doc_id", "next_id", "n_chars", text.alias("text"), F.concat(kept, "head").alias("edited"))
-
-
-def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
-    """Fingerprints of every document and of an edited copy, and how alike they are to each
-    other and to the next document's."""
-    texts = edited_and_next(documents(spark, folder))
-    key = ["doc_id", "next_id"]
-    pairs = fingerprints.fingerprints(texts, key, ["text", "edited"]).withColumnsRenamed(
-        {"text": "fingerprint", "edited": "edited_fingerprint"})
-    facts = texts.select(*key, "n_chars", F.sha2("edited", 256).alias("edited_sha256"))
-    both = stored(facts.join(pairs, key), "fingerprints")
-    following = both.select(F.col("doc_id").alias("next_id"), F.col("fingerprint").alias("next_fingerprint"))
-    return both.join(following, "next_id").select(
-        "doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
-        fingerprints.likeness("fingerprint", "edited_fingerprint").alias("near_edited"),
-        fingerprints.likeness("fingerprint", "next_fingerprint").alias("near_next"))
-
-
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Log-probability of every document under a model that a tenth of them is held out from."""
     docs = documents(spark, folder).select("doc_id", "text")
