@@ -1,7 +1,7 @@
 """Approximate metrics: cheap over the full log, with known error bounds.
 
-Distinct users use HyperLogLog++ (``approx_count_distinct``) at 1% standard
-error; quantiles use Spark's mergeable quantile summaries at 0.01% rank error.
+Distinct users use HyperLogLog sketches at under 1% standard error, which are
+practically exact for small groups; quantiles use Spark's mergeable quantile summaries at 0.01% rank error.
 Heavy hitters use Misra-Gries summaries: each task reduces its exact counts to
 at most k counters, so the shuffle carries k rows per task whatever the number
 of distinct items.
@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -27,21 +27,23 @@ from lambdacart.operators.metrics import with_day
 # workers need no copy of this package on their path.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Relative standard error of the distinct-user sketches.
-UV_RSD = 0.01
+# Each distinct-user sketch has two to this power registers, of under a byte each.
+UV_SKETCH_BITS = 14
 
 # Accuracy parameter of percentile_approx: rank error at most N / accuracy.
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_daily_uv(cleaned: DataFrame, rsd: float = UV_RSD) -> DataFrame:
-    return with_day(cleaned).groupBy("day").agg(
-        F.approx_count_distinct("user_id", rsd).cast("double").alias("uv_estimate"))
+def _distinct_users() -> Column:
+    return F.hll_sketch_estimate(F.hll_sketch_agg("user_id", UV_SKETCH_BITS)).cast("double")
 
 
-def approx_category_uv(enriched: DataFrame, rsd: float = UV_RSD) -> DataFrame:
-    return enriched.groupBy("category_desc").agg(
-        F.approx_count_distinct("user_id", rsd).cast("double").alias("users_estimate"))
+def approx_daily_uv(cleaned: DataFrame) -> DataFrame:
+    return with_day(cleaned).groupBy("day").agg(_distinct_users().alias("uv_estimate"))
+
+
+def approx_category_uv(enriched: DataFrame) -> DataFrame:
+    return enriched.groupBy("category_desc").agg(_distinct_users().alias("users_estimate"))
 
 
 def approx_frequency_quantiles(rf: DataFrame, quantiles=(0.5, 0.9, 0.99),

@@ -4,6 +4,7 @@ the physical plans have the shape the scale design relies on."""
 import contextlib
 import io
 
+from lambdacart.operators import approx
 from lambdacart.plans import queries
 from tests.compare import data_dir
 
@@ -82,3 +83,9 @@ def test_python_only_in_heavy_hitters(spark):
               queries.answer_search_requests):
         p = _plan(q(spark, data_dir("sf0.01")))
         assert "Python" not in p and "Pandas" not in p
+
+
+def test_small_groups_of_users_are_counted_well(spark):
+    log = spark.range(100_000).selectExpr("concat('user', id) as user_id", "concat('c', id % 10000) as category_desc")
+    off = approx.approx_category_uv(log.union(log)).where("abs(users_estimate - 10) > 0.5")
+    assert off.count() == 0
