@@ -7,88 +7,92 @@ The word of the least rank is sampled, and the fingerprint notes a code of the w
 its step. Two texts agree in a sample with a probability equal to the sum of the lesser
 weights over the sum of the greater ones.
 
-Words are dealt to GROUPS groups by hash, and each group is sampled PER_GROUP times, so a
-word costs PER_GROUP draws and not one for every code. Everything is built from SQL
-functions.
+Every sample is drawn over all words of the text. The least rank of a text of n words is the
+logarithm of an exponential variable of mean 1/n, so it exceeds ln(REACH / n) with a
+probability of e^-REACH, less than once in 10^20 samples. Greater ranks are left out before
+the words of a text are compared. Everything is built from SQL functions.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lambdacart.llm.tables import WHITE_SPACE
 
-GROUPS = 8
-PER_GROUP = 8
+SAMPLES = 64
+REACH = 48.0
 CODE_DIGITS = 4
-NO_WORD = "0" * CODE_DIGITS
 
 
 def _ranked(words: DataFrame, keep: list[str], n: int) -> DataFrame:
     """``keep``, ``place`` in the fingerprint and ``ranked0`` to ``ranked{n-1}`` for each word and
     sample: the word's rank in each of n texts, and in the last 16 bits its code. The
-    texts' logarithms of the word's count are in ``weight0`` and on; null where it is missing."""
+    texts' logarithms of the word's count are in ``weight0`` and on, null where it is missing,
+    and of the greatest rank to look at in ``bound0`` and on."""
     def uniform(shift: int) -> Column:  # 13 bits of the hash, never 0
         return (F.shiftrightunsigned("h", shift).bitwiseAND(8191) + 0.5) / 8192.0
 
     # A row for each sample, and a projection for each step: short code that the JVM compiles.
-    weights = [f"weight{i}" for i in range(n)]
-    samples = words.select(*keep, "word", *weights, F.explode(F.array(*map(F.lit, range(PER_GROUP)))).alias("sample"))
-    drawn = samples.select(*keep, *weights, F.xxhash64("word", "sample").alias("h"),
-                           (F.pmod("word", F.lit(GROUPS)) * PER_GROUP + F.col("sample")).cast("int").alias("place"))
+    weights = [f"{c}{i}" for c in ("weight", "bound") for i in range(n)]
+    samples = words.select(*keep, "word", *weights, F.explode(F.array(*map(F.lit, range(SAMPLES)))).alias("place"))
+    drawn = samples.select(*keep, *weights, "place", F.xxhash64("word", "place").alias("h"))
     # The texts share a word's draws; only the step depends on its weight.
     drawn = drawn.select("*", (-F.ln(uniform(0) * uniform(13))).alias("r"),
                          (F.shiftrightunsigned("h", 52) / 4096.0).alias("b"),
                          F.ln(-F.ln(uniform(26) * uniform(39))).alias("log_c"))
     # A word that occurs once has log weight 0, and so step 0.
-    drawn = drawn.select("*", *(F.when(F.col(w) == 0, F.lit(0).cast("long")).otherwise(
-        F.floor(F.col(w) / F.col("r") + F.col("b"))).alias(f"step{i}") for i, w in enumerate(weights)))
+    drawn = drawn.select("*", *(F.when(F.col(f"weight{i}") == 0, F.lit(0).cast("long")).otherwise(
+        F.floor(F.col(f"weight{i}") / F.col("r") + F.col("b"))).alias(f"step{i}") for i in range(n)))
+    drawn = drawn.select("*", *((F.col("log_c") - F.col("r") * (F.col(f"step{i}") - F.col("b") + 1)).alias(f"rank{i}")
+                                for i in range(n)))
 
-    def ranked(step: Column) -> Column:
-        rank = F.col("log_c") - F.col("r") * (step - F.col("b") + 1)
-        code = (F.col("h").bitwiseAND(0xFFFF) + step * 40503).bitwiseAND(0xFFFF).bitwiseOR(1)
+    def ranked(i: int) -> Column:
+        code = (F.col("h").bitwiseAND(0xFFFF) + F.col(f"step{i}") * 40503).bitwiseAND(0xFFFF)
         # Ranks lie between -100 and 10, as r (t - b + 1) is at most ln w + r.
-        return F.shiftleft(((rank + 128) * (1 << 22)).cast("long"), 16).bitwiseOR(code)
-    return drawn.select(*keep, "place", *(ranked(F.col(f"step{i}")).alias(f"ranked{i}") for i in range(n)))
+        return F.shiftleft(((F.col(f"rank{i}") + 128) * (1 << 22)).cast("long"), 16).bitwiseOR(code).alias(f"ranked{i}")
+    near = reduce(or_, (F.coalesce(F.col(f"rank{i}") <= F.col(f"bound{i}"), F.lit(False)) for i in range(n)))
+    # A filter would be moved below the projections and repeat their work.
+    return drawn.select(*keep, "place", F.inline(F.when(near, F.array(F.struct(*map(ranked, range(n)))))))
 
 
 def fingerprints(rows: DataFrame, key: list[str], texts: list[str]) -> DataFrame:
     """``key`` and the columns ``texts`` of ``rows``, each text replaced by its fingerprint.
 
-    Each row's key must be its own. The fingerprint is a string of GROUPS * PER_GROUP
-    hexadecimal codes, zeros for a group without words. A null text and one without words
-    count as one empty word. Texts of one row that share words cost little more than one.
-    If the rows are already partitioned by one of the ``key`` columns, nothing is shuffled.
+    Each row's key must be its own. The fingerprint is a string of SAMPLES hexadecimal codes.
+    A null text and one without words count as one empty word. Texts of one row that share
+    words cost little more than one. If the rows are already partitioned by one of the ``key``
+    columns, nothing is shuffled.
     """
     named = rows.select(*key, F.posexplode(F.array(*(F.coalesce(t, F.lit("")) for t in texts))).alias("which", "text"))
-    words = named.select(*key, "which", F.explode(
-        F.split(F.btrim("text", F.lit(WHITE_SPACE)), r"[\x20\x09-\x0D]+")).alias("word"))
+    split = named.select(*key, "which", F.split(
+        F.btrim("text", F.lit(WHITE_SPACE)), r"[\x20\x09-\x0D]+").alias("words"))
+    words = split.select(*key, "which", F.size("words").alias("n_words"), F.explode("words").alias("word"))
+    numbers = range(len(texts))
     counts = words.groupBy(*key, F.xxhash64("word").alias("word")).agg(
-        *(F.count(F.when(F.col("which") == i, 1)).alias(f"count{i}") for i in range(len(texts))))
+        *(F.count(F.when(F.col("which") == i, 1)).alias(f"count{i}") for i in numbers),
+        *(F.max(F.when(F.col("which") == i, F.col("n_words"))).alias(f"n_words{i}") for i in numbers))
     weights = counts.select(*key, "word", *(F.ln(F.col(f"count{i}").cast("double")).alias(f"weight{i}")
-                                            for i in range(len(texts))))  # null for a count of 0
+                                            for i in numbers),  # null for a count of 0
+                            *(F.ln(REACH / F.col(f"n_words{i}")).alias(f"bound{i}") for i in numbers))
     least = _ranked(weights, key, len(texts)).groupBy(*key, "place").agg(
-        *(F.min(f"ranked{i}").alias(f"ranked{i}") for i in range(len(texts))))
+        *(F.min(f"ranked{i}").alias(f"ranked{i}") for i in numbers))
 
     def code(ranked: str) -> Column:
         return F.lpad(F.lower(F.hex(F.col(ranked).bitwiseAND(0xFFFF))), CODE_DIGITS, "0")
-    codes = least.select(*key, *(F.struct("place", code(f"ranked{i}").alias("code")).alias(t)
-                                 for i, t in enumerate(texts))).groupBy(*key).agg(
-        *(F.map_from_entries(F.collect_list(t)).alias(t) for t in texts))
-    places = F.sequence(F.lit(0), F.lit(GROUPS * PER_GROUP - 1))
-
-    def joined(codes: str) -> Column:
-        return F.array_join(F.transform(places, lambda i: F.coalesce(F.try_element_at(codes, i), F.lit(NO_WORD))), "")
-    return codes.select(*key, *(joined(t).alias(t) for t in texts))
+    codes = least.groupBy(*key).agg(*(
+        F.sort_array(F.collect_list(F.struct("place", code(f"ranked{i}").alias("code")))).alias(t)
+        for i, t in enumerate(texts)))
+    return codes.select(*key, *(F.array_join(F.col(t)["code"], "").alias(t) for t in texts))
 
 
 def likeness(a: str, b: str) -> Column:
-    """Share of samples in which two fingerprints agree, of those where either has a word: an
-    estimate of the texts' weighted Jaccard similarity."""
+    """Share of samples in which two fingerprints agree: an estimate of the texts' weighted
+    Jaccard similarity."""
     def code(fingerprint: str, i: Column) -> Column:
         return F.substring(F.col(fingerprint), i * CODE_DIGITS + 1, F.lit(CODE_DIGITS))
-    places = F.sequence(F.lit(0), F.lit(GROUPS * PER_GROUP - 1))
-    same = F.size(F.filter(places, lambda i: (code(a, i) == code(b, i)) & (code(a, i) != NO_WORD)))
-    used = F.size(F.filter(places, lambda i: (code(a, i) != NO_WORD) | (code(b, i) != NO_WORD)))
-    return same / used.cast("double")
+    places = F.sequence(F.lit(0), F.lit(SAMPLES - 1))
+    return F.size(F.filter(places, lambda i: code(a, i) == code(b, i))) / float(SAMPLES)

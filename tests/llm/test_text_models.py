@@ -3,6 +3,7 @@
 import math
 import random
 import re
+import statistics
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -51,13 +52,36 @@ def test_word_baseline_is_exact(spark):
         assert (r.n_tokens, r.train_tokens) == (len(tokens[r.doc_id]), total)
 
 
-def test_fingerprints_estimate_weighted_similarity(spark):
-    words = [f"w{i}" for i in range(400)]
-    pairs = [(1, " ".join(words), " ".join(words[:300])), (2, " ".join(words), " ".join(words)), (3, "a b", "c d"), (4, None, " ")]
-    docs = spark.createDataFrame(pairs, "id long, a string, b string")
-    made = fingerprints.fingerprints(docs, ["id"], ["a", "b"])
-    near = {r.id: r.near for r in made.select("id", fingerprints.likeness("a", "b").alias("near")).collect()}
-    assert abs(near[1] - 0.75) < 0.2 and near[2] == 1 and near[3] < 0.1 and near[4] == 1
+def weighted_similarity(a: str, b: str) -> float:
+    a, b = Counter(a.split()), Counter(b.split())
+    return (a & b).total() / (a | b).total()
+
+
+def fingerprint_likeness(spark, pairs) -> list[float]:
+    docs = spark.createDataFrame([(i, *pair) for i, pair in enumerate(pairs)], "id long, a string, b string")
+    made = fingerprints.fingerprints(docs, ["id"], ["a", "b"]).withColumn("near", fingerprints.likeness("a", "b"))
+    rows = made.orderBy("id").collect()
+    assert len(rows) == len(pairs) and {len(f) for r in rows for f in (r.a, r.b)} == {256}
+    return [r.near for r in rows]
+
+
+def test_fingerprints_agree_as_often_as_texts_are_alike(spark):
+    """Over many pairs, mean and spread are those of 64 independent samples, also where one word holds most of a text."""
+    def texts(i: int, often: int, shared: int, own: int) -> tuple[str, str]:
+        common = ["the"] * often + [f"s{i}x{j}" for j in range(shared)]
+        return tuple(" ".join(common + [f"{side}{i}x{j}" for j in range(own)]) for side in "ab")
+    for shape in ((0, 90, 15), (200, 0, 100), (40, 10, 100)):
+        pairs = [texts(i, *shape) for i in range(300)]
+        near, want = fingerprint_likeness(spark, pairs), weighted_similarity(*pairs[0])
+        # "the" has the same draws in all texts, so its pairs are not independent.
+        assert abs(statistics.mean(near) - want) < (0.15 if shape[0] else 0.015)
+        assert statistics.stdev(near) < 1.25 * math.sqrt(want * (1 - want) / 64)
+
+
+def test_fingerprints_of_odd_texts(spark):
+    long = " ".join(f"w{i % 30000}" for i in range(90000))
+    near = fingerprint_likeness(spark, [("b a\tb", " a b  b\n"), ("a b", "c d"), (None, " "), (long, long + " w1"), ("a", "a a")])
+    assert near[0] == near[2] == 1 and near[1] < 0.1 and near[3] > 0.95 and 0.25 < near[4] < 0.75
 
 
 def test_lines_of_many_sites_go(spark):
