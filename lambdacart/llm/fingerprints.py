@@ -32,18 +32,23 @@ def _ranked(words: DataFrame, keep: list[str], n: int) -> DataFrame:
     """``keep``, ``place`` in the fingerprint and ``ranked0`` to ``ranked{n-1}`` for each word and
     sample: the word's rank in each of n texts, and in the last 16 bits its code. The
     texts' logarithms of the word's count are in ``weight0`` and on, null where it is missing,
-    and of the greatest rank to look at in ``bound0`` and on."""
+    and the greatest rank to look at in ``bound0`` and on. ``reach`` is the greatest product of
+    a count and e^bound."""
     def uniform(shift: int) -> Column:  # 13 bits of the hash, never 0
         return (F.shiftrightunsigned("h", shift).bitwiseAND(8191) + 0.5) / 8192.0
 
     # A row for each sample, and a projection for each step: short code that the JVM compiles.
     weights = [f"{c}{i}" for c in ("weight", "bound") for i in range(n)]
-    samples = words.select(*keep, "word", *weights, F.explode(F.array(*map(F.lit, range(SAMPLES)))).alias("place"))
-    drawn = samples.select(*keep, *weights, "place", F.xxhash64("word", "place").alias("h"))
+    samples = words.select(*keep, "word", "reach", *weights, F.explode(F.array(*map(F.lit, range(SAMPLES)))).alias("place"))
+    drawn = samples.select(*keep, *weights, "reach", "place", F.xxhash64("word", "place").alias("h"))
+    drawn = drawn.select("*", (uniform(0) * uniform(13)).alias("u"), (uniform(26) * uniform(39)).alias("v"))
+    # With r = -ln u and c = -ln v, e^rank is at least c u / w, and c at least 2 (1 - v) / (1 + v). Most words
+    # of a long text are out of reach by that alone, and need no logarithm.
+    drawn = drawn.withColumn("near", (1 - F.col("v")) * 2 * F.col("u") <= F.col("reach") * (F.col("v") + 1))
     # The texts share a word's draws; only the step depends on its weight.
-    drawn = drawn.select("*", (-F.ln(uniform(0) * uniform(13))).alias("r"),
+    drawn = drawn.select("*", F.when(F.col("near"), -F.ln("u")).alias("r"),
                          (F.shiftrightunsigned("h", 52) / 4096.0).alias("b"),
-                         F.ln(-F.ln(uniform(26) * uniform(39))).alias("log_c"))
+                         F.when(F.col("near"), F.ln(-F.ln("v"))).alias("log_c"))
     # A word that occurs once has log weight 0, and so step 0.
     drawn = drawn.select("*", *(F.when(F.col(f"weight{i}") == 0, F.lit(0).cast("long")).otherwise(
         F.floor(F.col(f"weight{i}") / F.col("r") + F.col("b"))).alias(f"step{i}") for i in range(n)))
@@ -77,7 +82,9 @@ def fingerprints(rows: DataFrame, key: list[str], texts: list[str]) -> DataFrame
         *(F.max(F.when(F.col("which") == i, F.col("n_words"))).alias(f"n_words{i}") for i in numbers))
     weights = counts.select(*key, "word", *(F.ln(F.col(f"count{i}").cast("double")).alias(f"weight{i}")
                                             for i in numbers),  # null for a count of 0
-                            *(F.ln(REACH / F.col(f"n_words{i}")).alias(f"bound{i}") for i in numbers))
+                            *(F.ln(REACH / F.col(f"n_words{i}")).alias(f"bound{i}") for i in numbers),
+                            F.greatest(*(F.col(f"count{i}") * REACH / F.col(f"n_words{i}") for i in numbers),
+                                       F.lit(0.0)).alias("reach"))
     least = _ranked(weights, key, len(texts)).groupBy(*key, "place").agg(
         *(F.min(f"ranked{i}").alias(f"ranked{i}") for i in numbers))
 
