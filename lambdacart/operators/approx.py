@@ -46,6 +46,29 @@ def approx_category_uv(enriched: DataFrame) -> DataFrame:
     return enriched.groupBy("category_desc").agg(_distinct_users().alias("users_estimate"))
 
 
+def daily_traffic(cleaned: DataFrame) -> DataFrame:
+    """(day, pv, users) for each day with rows: its page views and a mergeable sketch of its users."""
+    return with_day(cleaned).groupBy("day").agg(
+        F.count_if(is_behavior("pv")).alias("pv"), F.hll_sketch_agg("user_id", UV_SKETCH_BITS).alias("users"))
+
+
+def range_pv_uv(ranges: DataFrame, traffic: DataFrame) -> DataFrame:
+    """Page views and approximate distinct users of each range (first_day, last_day), both days
+    included, from ``daily_traffic`` alone.
+
+    A user active on several days of a range counts once. A range without activity has zeros;
+    so has one with a null or that ends before it starts. Repeated ranges give one row.
+    """
+    known = F.col("first_day") <= F.col("last_day")
+    days = F.explode_outer(F.when(known, F.sequence("first_day", "last_day"))).alias("day")
+    return (ranges.select("first_day", "last_day").distinct().select("first_day", "last_day", days).join(traffic, "day", "left")
+            .groupBy("first_day", "last_day")
+            .agg(F.coalesce(F.sum("pv"), F.lit(0)).cast("bigint").alias("pv"),
+                 F.hll_union_agg("users").alias("users"))
+            .select("first_day", "last_day", "pv",
+                    F.coalesce(F.hll_sketch_estimate("users"), F.lit(0)).cast("double").alias("uv_estimate")))
+
+
 def approx_frequency_quantiles(rf: DataFrame, quantiles=(0.5, 0.9, 0.99),
                                accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
     qs = [float(q) for q in quantiles]

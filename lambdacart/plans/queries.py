@@ -301,6 +301,15 @@ def approx_category_uv(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.approx_category_uv(_ctx(spark, data_dir).enriched)
 
 
+def range_pv_uv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Traffic of every range of days in the window, from one stored summary per day."""
+    ctx = _ctx(spark, data_dir)
+    traffic = _warehouse(spark, "traffic").write_table(approx.daily_traffic(ctx.cleaned), "daily_traffic")
+    last = F.lit(ctx.window.end)
+    ranges = spark.range(ctx.window.days).select(F.date_add(F.lit(ctx.window.start), F.col("id").cast("int")).alias("first_day"))
+    return approx.range_pv_uv(ranges.select("first_day", F.explode(F.sequence("first_day", last)).alias("last_day")), traffic)
+
+
 def approx_frequency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.approx_frequency_quantiles(_ctx(spark, data_dir).recency_frequency)
 

@@ -26,7 +26,9 @@ from lambdacart.operators.live import (
 )
 from lambdacart.operators.live import sum_deltas
 from lambdacart.schemas import LIVE_MESSAGE
-from lambdacart.streaming.store import LiveStore, finished_deltas, last_finished_batch, latest_snapshot
+from lambdacart.streaming.store import (
+    LiveStore, finished_deltas, last_finished_batch, latest_snapshot, live_hourly_totals,
+)
 from lambdacart.sources.tables import read_if_present
 
 log = logging.getLogger(__name__)
@@ -197,6 +199,7 @@ def compact_deltas(spark: SparkSession, store: LiveStore) -> int | None:
     parts = later if snap is None else snap.unionByName(later)
     (sum_deltas(parts, "day").repartitionByRange("scope", "key").sortWithinPartitions("scope", "key")
      .write.mode("overwrite").parquet(f"{store.snapshots}/through={last}"))
+    live_hourly_totals(spark, store, last).write.mode("overwrite").parquet(store.hourly_snapshot_path(last))
     (spark.createDataFrame([(last,)], "covers long").write.mode("overwrite")
      .parquet(f"{store.snapshots}/_done/through={last}"))
     return last

@@ -10,6 +10,7 @@ Layout under one root:
 * ``hourly/batch_id=N/`` - applied increments per hour of broker time in batch N.
 * ``finished/batch_id=N/`` - a marker written after batch N's outputs.
 * ``snapshots/through=N/`` - live totals per day of batches 0..N, written by compaction.
+* ``hourly_snapshots/through=N/`` - likewise the totals per hour.
 * ``handovers/NAME/`` - increments that a version of the batch tables took over, with their sign turned.
 
 Every per-batch folder is rewritten whole when Spark replays a batch after a
@@ -35,6 +36,10 @@ DELTA_SCHEMA = T.StructType(
     + [T.StructField(c, T.LongType()) for c in COUNTERS])
 
 
+HOURLY_SCHEMA = T.StructType([T.StructField("window_start", T.TimestampType())]
+                             + [T.StructField(c, T.LongType()) for c in COUNTERS])
+
+
 @dataclass(frozen=True)
 class LiveStore:
     root: str
@@ -66,6 +71,9 @@ class LiveStore:
     def snapshots(self) -> str:
         return self._p("snapshots")
 
+    def hourly_snapshot_path(self, through: int) -> str:
+        return self._p(f"hourly_snapshots/through={through}")
+
     def handover_path(self, name: str) -> str:
         return self._p(f"handovers/{name}")
 
@@ -102,32 +110,33 @@ def latest_snapshot(spark: SparkSession, store: LiveStore) -> tuple[DataFrame |
 def finished_deltas(spark: SparkSession, store: LiveStore, after: int = -1,
                     through: int | None = None) -> DataFrame:
     """Delta rows of finished batches with ``after < batch_id <= through``."""
+    return _finished_rows(spark, store, "deltas", DELTA_SCHEMA, after, through)
+
+
+def _finished_rows(spark: SparkSession, store: LiveStore, table: str, schema: T.StructType, after: int,
+                   through: int | None) -> DataFrame:
     done = finished_batches(spark, store)
     if done is None:
-        return spark.createDataFrame([], DELTA_SCHEMA)
+        return spark.createDataFrame([], schema)
     in_range = F.col("batch_id") > after
     if through is not None:
         in_range = in_range & (F.col("batch_id") <= through)
     # Batch ids since the last compaction, a bounded list; their folders are named
-    # explicitly, so older delta folders are never listed.
+    # explicitly, so older folders are never listed.
     ids = sorted(r["batch_id"] for r in done.where(in_range).select("batch_id").distinct().collect())
     if not ids:
-        return spark.createDataFrame([], DELTA_SCHEMA)
-    paths = [store.batch_path("deltas", i) for i in ids]
-    return spark.read.schema(DELTA_SCHEMA).parquet(*paths)
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*[store.batch_path(table, i) for i in ids])
 
 
-def live_hourly_totals(spark: SparkSession, store: LiveStore) -> DataFrame:
-    """Applied increments per broker-time hour over all finished batches, read
-    from their folders by name."""
-    empty = "window_start timestamp, pv long, fav long, cart long, buy long"
-    done = finished_batches(spark, store)
-    if done is None:
-        return spark.createDataFrame([], empty)
-    ids = sorted(r["batch_id"] for r in done.select("batch_id").distinct().collect())
-    if not ids:
-        return spark.createDataFrame([], empty)
-    rows = spark.read.schema(empty).parquet(*[store.batch_path("hourly", i) for i in ids])
+def live_hourly_totals(spark: SparkSession, store: LiveStore, through: int | None = None) -> DataFrame:
+    """Applied increments per broker-time hour over all finished batches, or those up to
+    ``through``: the latest hourly snapshot plus later batches."""
+    _, covered = latest_snapshot(spark, store)
+    snap = read_if_present(spark, store.hourly_snapshot_path(covered), HOURLY_SCHEMA) if covered >= 0 else None
+    rows = _finished_rows(spark, store, "hourly", HOURLY_SCHEMA, -1 if snap is None else covered, through)
+    if snap is not None:
+        rows = snap.unionByName(rows)
     return rows.groupBy("window_start").agg(*[F.sum(c).cast("bigint").alias(c) for c in COUNTERS])
 
 

@@ -2,9 +2,13 @@
 the physical plans have the shape the scale design relies on."""
 
 import contextlib
+import datetime as dt
 import io
 
+from pyspark.sql import functions as F
+
 from lambdacart.operators import approx
+from lambdacart.operators.metrics import with_day
 from lambdacart.plans import queries
 from tests.compare import data_dir
 
@@ -25,6 +29,31 @@ def test_approx_category_uv_within_five_percent(spark):
     assert all(abs(approx[k] - exact[k]) <= 0.05 * exact[k] for k in exact)
 
 
+def test_traffic_of_any_range_of_days(spark):
+    """Page views are exact and users within 5%, against a plain count of each range."""
+    for name in ("sf0.01", "odd"):
+        folder = data_dir(name)
+        seen = with_day(queries.ingest_behavior_log(spark, folder)).groupBy("day", "user_id").agg(
+            F.count_if(F.col("behavior_type") == "pv").alias("pv")).toPandas()
+        rows = queries.range_pv_uv(spark, folder).collect()
+        assert len({(r.first_day, r.last_day) for r in rows}) == len(rows) == 45
+        for r in rows:
+            part = seen[(seen.day >= r.first_day) & (seen.day <= r.last_day)]
+            users = part.user_id.nunique()
+            assert r.pv == part.pv.sum() and abs(r.uv_estimate - users) <= 0.05 * users
+
+
+def test_traffic_of_odd_ranges(spark):
+    traffic = approx.daily_traffic(spark.createDataFrame(
+        [("u1", "pv", 1511568000), ("u1", "pv", 1511654400), ("u2", "buy", 1511654400)],
+        "user_id string, behavior_type string, behavior_timestamp long"))
+    day = [dt.date(2017, 11, 24) + dt.timedelta(days=i) for i in range(4)]
+    asked = [(day[0], day[3]), (day[0], day[3]), (day[2], day[2]), (day[0], day[0]), (day[3], day[1]), (None, day[1])]
+    got = approx.range_pv_uv(spark.createDataFrame(asked, "first_day date, last_day date"), traffic).collect()
+    assert {tuple(r) for r in got} == {(day[0], day[3], 2, 2.0), (day[2], day[2], 1, 2.0), (day[0], day[0], 0, 0.0),
+                                       (day[3], day[1], 0, 0.0), (None, day[1], 0, 0.0)} and len(got) == 5
+
+
 def test_approx_quantiles_rank_error(spark):
     folder = data_dir("sf0.01")
     fs = sorted(r["F"] for r in queries.recency_frequency(spark, folder).collect())

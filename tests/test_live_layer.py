@@ -224,6 +224,15 @@ def test_late_messages_count_in_their_own_hour(spark, batch, tmp_path):
     got = {r["window_start"].hour: r["pv"] for r in live_hourly_totals(spark, store).collect()}
     assert got == {10: 1, 11: 1, 8: 1}
 
+    # After compaction only the snapshot and later batches are read.
+    assert speed_layer.compact_deltas(spark, store) == 1
+    speed_layer.process_batch(spark.createDataFrame([(3, 0, t, None, value)], LIVE_MESSAGE), 2, store, batch["cmap"])
+    totals = live_hourly_totals(spark, store)
+    assert {r["window_start"].hour: r["pv"] for r in totals.collect()} == {10: 2, 11: 1, 8: 1}
+    assert not [f for f in totals.inputFiles() if "hourly/batch_id=0" in f or "hourly/batch_id=1" in f]
+    assert speed_layer.compact_deltas(spark, store) == 2
+    assert {r["window_start"].hour: r["pv"] for r in live_hourly_totals(spark, store).collect()} == {10: 2, 11: 1, 8: 1}
+
 
 def test_running_user_counters_on_rocksdb_state(spark, batch, tmp_path):
     src = str(tmp_path / "topic")
