@@ -23,7 +23,7 @@ from lambdacart.plans.context import Context
 from lambdacart.schemas import COUNTERS, SCORE_COLUMNS
 from lambdacart.sources.tables import Warehouse
 from lambdacart.sources.topic import read_event_stream, write_events
-from lambdacart.streaming import counters, speed_layer
+from lambdacart.streaming import speed_layer
 from lambdacart.streaming.store import LiveStore, live_hourly_totals, live_totals
 
 CLEAN_COLUMNS = ("user_id", "item_id", "category_id", "behavior_type", "behavior_timestamp",
@@ -418,21 +418,15 @@ def archive_live_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return speed_layer.read_archive(spark, store)
 
 
-def _running(spark: SparkSession, data_dir: str, scope: str) -> DataFrame:
-    ctx = _ctx(spark, data_dir)
-    root = new_workspace(spark, f"running-{scope}")
-    stream = read_event_stream(spark, f"{data_dir.rstrip('/')}/live_events.parquet")
-    _run_stream_to_end(counters.run_running_counts(stream, ctx.category_map, scope, root,
-                                                   trigger={"availableNow": True}))
-    return counters.read_running_counts(spark, root, scope)
-
-
 def live_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _running(spark, data_dir, "category")
+    """Running counters per category name, as the speed layer's store holds them."""
+    totals = live_totals(spark, run_speed_layer_once(spark, data_dir))
+    return live_ops.scope_rows(totals, "category", "category_desc")
 
 
 def live_user_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _running(spark, data_dir, "user")
+    """Running counters per user, likewise."""
+    return live_ops.scope_rows(live_totals(spark, run_speed_layer_once(spark, data_dir)), "user", "user_id")
 
 
 def live_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:

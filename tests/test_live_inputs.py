@@ -4,12 +4,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from lambdacart.functions.messages import parse_message
+from lambdacart.operators.live import scope_rows
 from lambdacart.operators.serving import cells_to_rows
 from lambdacart.plans.batch import latest_version, publish_snapshot
 from lambdacart.sources.topic import read_event_stream, write_events
-from lambdacart.streaming.counters import read_running_counts, run_running_counts
 from lambdacart.streaming.speed_layer import run_speed_layer
-from lambdacart.streaming.store import LiveStore, last_finished_batch
+from lambdacart.streaming.store import LiveStore, last_finished_batch, live_totals
 
 REST = '"item_id":"i","category_id":"c1","pv_val":true'
 
@@ -58,10 +58,11 @@ def test_qualifier_starts_at_the_first_colon(spark):
 
 
 def test_running_counters_count_every_line_of_a_text_topic(spark, tmp_path):
-    topic, root = str(tmp_path / "topic"), str(tmp_path / "running")
+    topic, store = str(tmp_path / "topic"), LiveStore(str(tmp_path / "running"))
     values = [(f'{{"user_id":"u{i % 3}",{REST}}}',) for i in range(20)]
     cmap = spark.createDataFrame([("c1", "Books")], "category_id string, category_desc string")
     write_events(spark.createDataFrame(values, "value string"), topic)
-    run_running_counts(read_event_stream(spark, topic, fmt="text"), cmap, "category", root,
-                       trigger={"availableNow": True}).awaitTermination()
-    assert [tuple(r) for r in read_running_counts(spark, root, "category").collect()] == [("Books", 20, 0, 0, 0)]
+    run_speed_layer(read_event_stream(spark, topic, fmt="text"), cmap, store,
+                    trigger={"availableNow": True}).awaitTermination()
+    totals = scope_rows(live_totals(spark, store), "category", "category_desc")
+    assert [tuple(r) for r in totals.collect()] == [("Books", 20, 0, 0, 0)]

@@ -11,7 +11,7 @@ from lambdacart.operators import category as cat_ops
 from lambdacart.operators import cleaning, live, metrics, scoring, serving
 from lambdacart.sources.tables import read_behavior_csv, read_category_csv
 from lambdacart.sources.topic import read_event_stream
-from lambdacart.streaming import counters, speed_layer
+from lambdacart.streaming import speed_layer
 from lambdacart.streaming.store import LiveStore, live_totals
 from tests.fixtures import BEHAVIOR_CSV, CATEGORY_CSV, LIVE_JSONL, live_messages, write
 
@@ -171,16 +171,17 @@ def test_compaction_keeps_totals(spark, batch, tmp_path):
     assert _totals(spark, store) == after
 
 
-def test_running_counters_stream(spark, batch, tmp_path):
+@pytest.mark.parametrize("scope, key, want", [
+    ("category", "category_desc", {"Books": (2, 0, 0, 2), "Home, Garden": (0, 0, 1, 0)}),
+    ("user", "user_id", {"u1": (2, 0, 0, 2), "u3": (0, 0, 1, 0)})])
+def test_running_counters_keep_no_state_per_message(spark, batch, tmp_path, scope, key, want):
     src = str(tmp_path / "topic")
-    _write_topic_files(spark, src, LIVE_JSONL, per_file=2)
-    flat = _flat(src)
-    root = str(tmp_path / "running")
-    stream = read_event_stream(spark, flat, max_files_per_trigger=1)
-    q = counters.run_running_counts(stream, batch["cmap"], "category", root, trigger={"availableNow": True})
-    q.awaitTermination()
-    got = {r["category_desc"]: tuple(r)[1:] for r in counters.read_running_counts(spark, root, "category").collect()}
-    assert got == {"Books": (2, 0, 0, 2), "Home, Garden": (0, 0, 1, 0)}
+    _write_topic_files(spark, src, LIVE_JSONL, per_file=3)
+    live_messages(spark, LIVE_JSONL[:2], start=0).coalesce(1).write.parquet(os.path.join(src, "part-replay"))
+    store = LiveStore(str(tmp_path / "running"))
+    _run(spark, _flat(src), batch["cmap"], store)
+    assert {r[key]: tuple(r)[1:] for r in live.scope_rows(live_totals(spark, store), scope, key).collect()} == want
+    assert not os.path.exists(os.path.join(store.checkpoint, "state"))
 
 
 def test_archive_lands_each_message_once(spark, tmp_path):
@@ -234,20 +235,6 @@ def test_late_messages_count_in_their_own_hour(spark, batch, tmp_path):
     assert {r["window_start"].hour: r["pv"] for r in live_hourly_totals(spark, store).collect()} == {10: 2, 11: 1, 8: 1}
 
 
-def test_running_user_counters_on_rocksdb_state(spark, batch, tmp_path):
-    src = str(tmp_path / "topic")
-    _write_topic_files(spark, src, LIVE_JSONL, per_file=3)
-    flat = _flat(src)
-    root = str(tmp_path / "running")
-    stream = read_event_stream(spark, flat, max_files_per_trigger=1)
-    q = counters.run_running_counts(stream, batch["cmap"], "user", root, trigger={"availableNow": True},
-                                    rocksdb_state=True)
-    q.awaitTermination()
-    spark.conf.unset("spark.sql.streaming.stateStore.providerClass")
-    got = {r["user_id"]: tuple(r)[1:] for r in counters.read_running_counts(spark, root, "user").collect()}
-    assert got == {"u1": (2, 0, 0, 2), "u3": (0, 0, 1, 0)}
-
-
 def test_speed_layer_on_its_two_second_trigger(spark, batch, tmp_path):
     src = str(tmp_path / "topic")
     _write_topic_files(spark, src, LIVE_JSONL, per_file=3)
