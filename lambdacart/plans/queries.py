@@ -288,7 +288,10 @@ def buy_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
 def item_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten unseen, popular products of each user's favourite category name."""
     ctx = _ctx(spark, data_dir)
-    return segments.item_recommendations(ctx.enriched, metrics.user_top_category(ctx.enriched), 10)
+    wh = _warehouse(spark, "recommend")
+    feedback = wh.write_table(ctx.enriched.select("user_id", "item_id", "category_desc", "behavior_type"), "feedback")
+    favourites = wh.write_table(metrics.user_top_category(feedback), "user_top_category")
+    return segments.item_recommendations(feedback, favourites, 10)
 
 
 # Approximate metrics.
