@@ -330,7 +330,7 @@ def decode_serving_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_serving_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cells of both serving tables, written for bulk load and read back."""
     ctx = _ctx(spark, data_dir)
-    cells = serving.rows_to_cells(ctx.category_counts, serving.CATEGORY_TABLE).unionByName(
+    cells = serving.rows_to_cells(ctx.category_summary, serving.CATEGORY_TABLE).unionByName(
         serving.rows_to_cells(ctx.profile, serving.USER_TABLE))
     wh = _warehouse(spark, "cells")
     return wh.write_table(cells, "serving_cells", sort_by=["store_table", "row_key", "column"])
@@ -443,9 +443,9 @@ def live_distinct_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Serving views and lookups: batch counters plus live increments.
 
-def _category_view(ctx: Context) -> DataFrame:
+def _category_view(ctx: Context, counts: DataFrame | None = None) -> DataFrame:
     deltas = live_ops.scope_rows(ctx.live_totals, "category", "category_desc")
-    return serving.merge_serving_view(ctx.category_counts, deltas, "category_desc")
+    return serving.merge_serving_view(ctx.category_counts if counts is None else counts, deltas, "category_desc")
 
 
 def _user_view(ctx: Context) -> DataFrame:
@@ -473,7 +473,7 @@ def lookup_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def answer_search_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     ctx = _ctx(spark, data_dir)
-    return serving.answer_search_requests(ctx.table("search_requests"), _category_view(ctx),
+    return serving.answer_search_requests(ctx.table("search_requests"), _category_view(ctx, ctx.category_summary),
                                           _user_view(ctx), ctx.category_map)
 
 
