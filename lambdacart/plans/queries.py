@@ -244,7 +244,7 @@ def user_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_daily_buy_change(spark: SparkSession, data_dir: str) -> DataFrame:
     ctx = _ctx(spark, data_dir)
-    return metrics.category_daily_buy_change(ctx.enriched, ctx.window)
+    return metrics.category_daily_buy_change(ctx.enriched, ctx.window, ctx.category_names)
 
 
 # Scoring.
