@@ -97,7 +97,7 @@ def publish_batch(ctx: Context, root: str, live: LiveStore | None = None,
     spark, as_of = ctx.spark, ctx.window.as_of
     users = ctx.user_summary.select("user_id", *COUNTERS, "F", F.date_sub(F.lit(as_of), F.col("R")).alias("last_buy"))
     handed_over = [_take_days(spark, live, live_days_until, ())[0]] if live and live_days_until else []
-    return _publish(spark, root, users, ctx.category_counts, as_of, handed_over, latest(spark, root))
+    return _publish(spark, root, users, ctx.category_summary, as_of, handed_over, latest(spark, root))
 
 
 def absorb_days(spark: SparkSession, root: str, live: LiveStore, until: dt.date) -> Published:
