@@ -28,6 +28,20 @@ def test_toxicity_separates_held_out_texts(spark):
     assert score[900] == score[901] < 0.5
 
 
+def test_toxicity_learns_from_every_label(spark, monkeypatch):
+    """A word that only very few, very long or late texts show is learned too, by any number of tasks."""
+    monkeypatch.setattr(toxicity, "TEXTS_PER_TASK", 100)
+    rng = random.Random(4)
+    rows = [(i, " ".join(corpus.sentence(rng, 20) + ["moron"] * (i % 4 == 0)), "en", int(i % 4 == 0)) for i in range(400)]
+    # Made-up insult in texts of more than 200,000 characters.
+    rows += [(400 + i, "fool " + "the and " * 26_000, "en", 1) for i in range(12)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, toxic int").repartition(4)
+    model = toxicity.fit_toxicity(docs, docs.select("doc_id", "toxic"))
+    asked = spark.createDataFrame([(1, "the fool and"), (2, "the and"), (3, "and the moron")], "doc_id long, text string")
+    score = {r.doc_id: r.score for r in toxicity.score_toxicity(asked, model).collect()}
+    assert score[1] > score[2] and score[3] >= 0.5 > score[2]
+
+
 def test_languages(spark):
     docs = corpus.frame(spark)
     found = language.identify_language(docs, language.fit_dictionaries(docs))
