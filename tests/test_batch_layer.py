@@ -157,3 +157,22 @@ def test_cleaning_is_idempotent(frames):
         once.select("user_id", "item_id", "category_id", "behavior_type",
                     F.col("behavior_timestamp").cast("string").alias("behavior_timestamp")))
     assert sorted(map(tuple, once.collect())) == sorted(map(tuple, again.collect()))
+
+
+def test_cleaned_rows_of_a_user_are_in_few_tasks(spark):
+    # Made-up rows: one user with 2,000 views, each written twice.
+    raw = spark.createDataFrame([("u", str(i % 2000), "c", "pv", "1512000000") for i in range(4000)],
+                                "user_id string, item_id string, category_id string, behavior_type string, "
+                                "behavior_timestamp string")
+    changed = {"spark.sql.shuffle.partitions": "64", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in changed}
+    try:
+        for name, value in changed.items():
+            spark.conf.set(name, value)
+        for rows in (cleaning.clean_behavior(raw), cleaning.grouped_classification(raw)):
+            by_task = rows.groupBy(F.spark_partition_id()).count().collect()
+            assert sum(r["count"] for r in by_task) == 2000
+            assert 1 < len(by_task) <= cleaning.USER_SHARES
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
