@@ -6,6 +6,7 @@ import re
 import statistics
 from collections import Counter
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from lambdacart.llm import decontamination, fingerprints, language, line_dedup, lm_scoring, toxicity
@@ -179,3 +180,14 @@ def test_scores_do_not_depend_on_what_tasks_hold(spark, monkeypatch):
     monkeypatch.setattr(lm_scoring, "MAX_NODES", 60)
     got = {r.doc_id: r.score for r in lm_scoring.score_documents(docs, training).collect()}
     assert got.keys() == want.keys() and all(math.isclose(got[d], want[d], rel_tol=1e-5) for d in want)
+
+
+def test_arrays_of_all_tasks_are_added_up_in_small_rows(spark):
+    size = 2 * toxicity.SLICE + 5
+
+    def ones(batches):
+        return np.full(size, sum(len(b) for b in batches), dtype=np.float64)
+    total = toxicity._summed(spark.range(0, 30, 1, 3), ones)
+    assert len(total) == size and (total == 30).all()
+    # JVMs keep arrays of half a megabyte and more apart, each in whole megabytes.
+    assert toxicity.SLICE * total.itemsize < 1 << 18
