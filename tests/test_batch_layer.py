@@ -169,7 +169,7 @@ def test_cleaned_rows_of_a_user_are_in_few_tasks(spark):
     try:
         for name, value in changed.items():
             spark.conf.set(name, value)
-        for rows in (cleaning.clean_behavior(raw), cleaning.grouped_classification(raw)):
+        for rows in (cleaning.clean_behavior(raw, by_user=True), cleaning.grouped_classification(raw)):
             by_task = rows.groupBy(F.spark_partition_id()).count().collect()
             assert sum(r["count"] for r in by_task) == 2000
             assert 1 < len(by_task) <= cleaning.USER_SHARES
