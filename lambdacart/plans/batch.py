@@ -31,6 +31,9 @@ REFRESH_TABLES = (
     "user_behavior_count_score",
 )
 
+# Columns of the log that seldom repeat a value within a file.
+VARIED_COLUMNS = ("item_id", "behavior_timestamp", "behavior_date")
+
 
 def run_ingest(ctx: Context, wh: Warehouse) -> dict[str, DataFrame]:
     """Clean the raw log into ``user_behavior``, with ``ingest_quality`` and
@@ -43,7 +46,7 @@ def run_ingest(ctx: Context, wh: Warehouse) -> dict[str, DataFrame]:
     raw = ctx.raw_behavior
     raw.createOrReplaceTempView("user_behavior_raw")
     groups = wh.write_table(cleaning.grouped_classification(raw, ctx.window), "user_behavior_groups",
-                            partition_by=["reason", "day"])
+                            partition_by=["reason", "day"], varied=VARIED_COLUMNS)
     # A filter on the partition column: only the reason=kept folders are listed.
     cleaned = cleaning.cleaned_from_groups(groups)
     cleaned.createOrReplaceTempView("user_behavior")
@@ -94,7 +97,7 @@ def batch_refresh(ctx: Context, wh: Warehouse, serving_root: str | None = None)
     cmap = wh.write_table(cat_ops.category_map(category), "category_id_desc", sort_by=["category_id"])
     enriched = wh.write_table(
         cat_ops.enrich_with_category(cleaned, cmap).withColumn("day", epoch_day("behavior_timestamp")),
-        "category_behavior", partition_by=["day"]).drop("day")
+        "category_behavior", partition_by=["day"], varied=VARIED_COLUMNS).drop("day")
     cat_sum = wh.write_table(order_by_buys(metrics.category_behavior_counts(enriched), "category_desc"),
                              "category_behavior_sum")
     # One aggregation per user gives the counters and R/F; the three user tables
